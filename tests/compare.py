@@ -27,6 +27,12 @@ def _norm(v):
         if math.isnan(v):
             return None
         return v
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, (list, tuple)) or (hasattr(v, "tolist") and getattr(v, "ndim", 0) == 1):
+        return tuple(_norm(x) for x in list(v))
     if hasattr(v, "item") and not isinstance(v, (list, tuple, dict)):
         try:
             return _norm(v.item())
@@ -45,13 +51,15 @@ def _rows(df: pd.DataFrame) -> list[tuple]:
 
 
 def _key(row):
-    return tuple((0, "") if v is None else (1, str(v) if not isinstance(v, (int, float)) else v)
-                 for v in row)
+    return tuple((0, "") if v is None else (1, str(v)) if not isinstance(v, (int, float))
+                 else (1, v) for v in row)
 
 
 def _close(a, b, rel: float) -> bool:
     if a is None or b is None:
         return a is None and b is None
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
     if isinstance(a, float) or isinstance(b, float):
         try:
             fa, fb = float(a), float(b)
