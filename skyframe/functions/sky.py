@@ -31,8 +31,13 @@ def valid_position(ra: Column | str = "ra", decl: Column | str = "decl") -> Colu
 
 
 def wrapped_delta(ra: Column | str, ra0: Column | str) -> Column:
-    """ra - ra0 brought into [-180, 180)."""
-    return F.pmod(_c(ra) - _c(ra0) + F.lit(180.0), F.lit(360.0)) - F.lit(180.0)
+    """ra - ra0 brought into [-180, 180), for ra and ra0 in [0, 360).
+
+    The difference is shifted by a whole turn only when needed, so small
+    offsets keep full precision.
+    """
+    w = _c(ra) - _c(ra0)
+    return F.when(w >= 180.0, w - 360.0).when(w < -180.0, w + 360.0).otherwise(w)
 
 
 def angular_separation(ra1: Column | str, dec1: Column | str,
@@ -44,7 +49,7 @@ def angular_separation(ra1: Column | str, dec1: Column | str,
     """
     d1, d2 = F.radians(_c(dec1)), F.radians(_c(dec2))
     dr = F.radians(_c(ra2) - _c(ra1))
-    dd = d2 - d1
+    dd = F.radians(_c(dec2) - _c(dec1))
     h = F.pow(F.sin(dd / 2.0), 2) + F.cos(d1) * F.cos(d2) * F.pow(F.sin(dr / 2.0), 2)
     return F.degrees(F.lit(2.0) * F.asin(F.sqrt(F.least(h, F.lit(1.0)))))
 
