@@ -82,10 +82,10 @@ def exact_quantiles(df: DataFrame, key: str, value: str, ranks: dict) -> DataFra
     counts = distinct.groupBy(key).agg(F.sum("_cnt").cast("bigint").alias("n"))
     wanted = counts.select(key, "n", *[F.greatest(F.lit(1), r.cast("bigint")).alias(name)
                                        for name, r in ranks.items()])
-    out = wanted
-    for name in ranks:
-        hit = (scanned.join(wanted.select(key, F.col(name).alias("_r")), key)
-               .where((F.col("_cum") - F.col("_cnt") < F.col("_r")) & (F.col("_r") <= F.col("_cum")))
-               .select(key, F.col(value).alias(f"_v_{name}")))
-        out = out.join(hit, key, "left").drop(name).withColumnRenamed(f"_v_{name}", name)
+    covers = {name: (F.col("_cum") - F.col("_cnt") < F.col(name)) & (F.col(name) <= F.col("_cum"))
+              for name in ranks}
+    hits = (scanned.join(wanted, key)
+            .where(F.greatest(*[c for c in covers.values()]) if len(covers) > 1 else list(covers.values())[0])
+            .groupBy(key).agg(*[F.max(F.when(c, F.col(value))).alias(f"_v_{n}") for n, c in covers.items()]))
+    out = wanted.join(hits, key, "left").select(key, "n", *[F.col(f"_v_{n}").alias(n) for n in ranks])
     return out.select(key, "n", *list(ranks))
