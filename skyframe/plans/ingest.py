@@ -203,6 +203,12 @@ def source_shard_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(target).select(*INGEST_COLUMNS)
 
 
+def source_shard_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Source lines that fail validation (blank lines excluded), with shard, line_no and a reason."""
+    lines = tables.raw_lines(spark, folder).where(F.col("catalog") == SOURCE)
+    return load_source_lines(lines, layouts(spark, folder)[SOURCE])[1]
+
+
 SOURCE_SHARD_INGEST_SQL = "WITH " + DDL_COLUMNS_SQL + """,
 ok AS (SELECT f.shard, f.line_no,
               TRY_CAST(f.a[1] AS BIGINT) AS sourceId,
