@@ -26,6 +26,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from skyframe.session import work_dir
+
 
 def ordered_scan(df: DataFrame, key: str, order: list[str], carry: list[str] | None = None,
                  partitions: int | None = None, seq: str = "seq",
@@ -74,10 +76,15 @@ def exact_quantiles(df: DataFrame, key: str, value: str, ranks: dict) -> DataFra
     their multiplicity (combined map-side), then ordered by a distributed
     ordered scan that accumulates multiplicities, so no key's values are
     gathered in one task. A value covers ranks (running - count, running].
+    The distinct table feeds the scan's sampling, its slices, and the counts,
+    so it is checkpointed once to the shared checkpoint folder rather than
+    recomputed from the input by each branch.
     Returns one row per key with ``n`` and one column per rank.
     """
-    distinct = df.where(F.col(value).isNotNull()).groupBy(key, value).agg(
-        F.count(F.lit(1)).alias("_cnt"))
+    work_dir(df.sparkSession)
+    distinct = (df.where(F.col(value).isNotNull()).groupBy(key, value)
+                .agg(F.count(F.lit(1)).alias("_cnt"))
+                .checkpoint(eager=True))
     scanned = ordered_scan(distinct, key, [value], weight="_cnt", seq="_cum")
     counts = distinct.groupBy(key).agg(F.sum("_cnt").cast("bigint").alias("n"))
     wanted = counts.select(key, "n", *[F.greatest(F.lit(1), r.cast("bigint")).alias(name)
