@@ -1,7 +1,7 @@
 """The catalog jobs over raw delivered shards.
 
-Jobs 2 to 5 read ``Source`` shards whose layout comes from the ``CREATE
-TABLE`` text; only sourceId, objectId, ra and decl are parsed and checked,
+The per-object catalog jobs (counts, extents, largest mover, quadrants) read
+``Source`` shards whose layout comes from the ``CREATE TABLE`` text; only sourceId, objectId, ra and decl are parsed and checked,
 so the typed projection touches four of the 107 fields. A line is *usable*
 when it has exactly as many fields as the layout, sourceId is an integer,
 objectId is NULL or an integer, and ra and decl are finite numbers; blank,
@@ -61,7 +61,7 @@ def skipped_line_count(lines: DataFrame, layout: Layout) -> DataFrame:
                       F.count_if(~F.coalesce(usable, F.lit(False))).alias("n_skipped"))
 
 
-# --- job 2: detections per object ---------------------------------------------
+# --- detections per object -----------------------------------------------------
 
 def count_by_object(lines: DataFrame, layout: Layout) -> DataFrame:
     """Usable lines per non-null objectId, repeats included."""
@@ -70,7 +70,7 @@ def count_by_object(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def detections_per_object(spark: SparkSession, folder: str) -> DataFrame:
-    """Job 2 over the Source shards of a survey folder."""
+    """Detections per associated object, over the Source shards of a survey folder."""
     return count_by_object(*catalog_inputs(spark, folder, SOURCE))
 
 
@@ -92,7 +92,7 @@ DETECTIONS_PER_OBJECT_SQL = USABLE_SOURCE_LINES_SQL + """
 SELECT objectId, count(*) AS n_sources FROM u WHERE objectId IS NOT NULL GROUP BY objectId"""
 
 
-# --- job 3: object extents -----------------------------------------------------
+# --- object extents ----------------------------------------------------------------
 
 def extents_from_lines(lines: DataFrame, layout: Layout, id_order: str = "numeric") -> DataFrame:
     """Per non-null objectId of usable lines: count, largest sourceId, extents."""
@@ -101,7 +101,7 @@ def extents_from_lines(lines: DataFrame, layout: Layout, id_order: str = "numeri
 
 
 def object_extents(spark: SparkSession, folder: str) -> DataFrame:
-    """Job 3 over the Source shards of a survey folder."""
+    """Per-object count, largest sourceId and extents, over the Source shards of a survey folder."""
     return extents_from_lines(*catalog_inputs(spark, folder, SOURCE))
 
 
@@ -119,14 +119,14 @@ def save_and_reload_extents(spark: SparkSession, extents: DataFrame) -> DataFram
 
 
 def extents_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Job 3's extents after a CSV write and positional read-back."""
+    """Object extents after a CSV write and positional read-back."""
     return save_and_reload_extents(spark, object_extents(spark, folder))
 
 
 EXTENTS_ROUND_TRIP_SQL = OBJECT_EXTENTS_SQL
 
 
-# --- job 4: largest mover -------------------------------------------------------
+# --- largest mover -----------------------------------------------------------------
 
 def largest_mover_of(extents: DataFrame) -> DataFrame:
     """The object with the largest planar box diagonal; ties to the smallest id."""
@@ -134,7 +134,7 @@ def largest_mover_of(extents: DataFrame) -> DataFrame:
 
 
 def largest_mover(spark: SparkSession, folder: str) -> DataFrame:
-    """Job 4: job 3's extents are saved, read back by position, and searched."""
+    """Largest mover: object extents are saved, read back by position, and searched."""
     return largest_mover_of(save_and_reload_extents(spark, object_extents(spark, folder)))
 
 
@@ -148,7 +148,7 @@ SELECT objectId,
 FROM e ORDER BY displacement DESC, objectId LIMIT 1"""
 
 
-# --- job 5: quadrant zones --------------------------------------------------------
+# --- quadrant zones ------------------------------------------------------------------
 
 def zones_from_lines(lines: DataFrame, layout: Layout) -> DataFrame:
     """objectId and quadrant of every usable associated line, bounds over all of them."""
@@ -158,7 +158,7 @@ def zones_from_lines(lines: DataFrame, layout: Layout) -> DataFrame:
 
 
 def quadrant_zones(spark: SparkSession, folder: str) -> DataFrame:
-    """Job 5 over the Source shards of a survey folder."""
+    """Quadrant of every usable associated Source line of a survey folder."""
     return zones_from_lines(*catalog_inputs(spark, folder, SOURCE))
 
 

@@ -10,8 +10,8 @@ given only by a ``CREATE TABLE`` statement such as::
     );
 
 The statement lines are parsed with Spark expressions; the resulting column
-list (a few hundred entries at most) is the schema, which the driver needs to
-plan the typed projection.
+list (a few hundred entries at most) is the schema, which Spark's driver needs
+to plan the typed projection.
 
 Type mapping: ``NUMBER(p, 0)`` is bigint when p >= 10, else int; ``FLOAT (n)``,
 ``float`` and ``double`` are double; ``char``/``varchar`` are string.

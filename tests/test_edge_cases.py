@@ -1,4 +1,4 @@
-"""Small made-up inputs for the catalog jobs' decisions and the reference's asserted sample values."""
+"""Small made-up inputs for the catalog jobs: a sample delivery with known values, and edge cases."""
 
 from __future__ import annotations
 
