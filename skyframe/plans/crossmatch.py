@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.functions.sky import angular_separation, valid_position
-from skyframe.operators.components import connected_components
+from skyframe.operators.groups import friends_of_friends, neighbor_counts
 from skyframe.operators.spatial import ARCSEC, pairs_within
 from skyframe.plans.common import CURRENT_SQL, GOOD_SQL, OBJECTS_SQL, VALID_SQL, catalogued, current, current_good
 from skyframe.session import work_dir
@@ -79,12 +79,8 @@ def _object_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def object_neighbor_counts(spark: SparkSession, folder: str, radius_arcsec: float = 30.0) -> DataFrame:
     """For each catalogued object, the other catalogued objects within the radius."""
-    pts = _object_points(spark, folder)
-    pairs = pairs_within(pts, pts, radius_arcsec * ARCSEC, {"objectId": "objectId"},
-                         {"other": "objectId"}).where(F.col("objectId") != F.col("other"))
-    counts = pairs.groupBy("objectId").agg(F.count(F.lit(1)).alias("n"))
-    return (pts.select("objectId").join(counts, "objectId", "left")
-            .select("objectId", F.coalesce("n", F.lit(0)).cast("bigint").alias("n_neighbors")))
+    work_dir(spark)
+    return neighbor_counts(_object_points(spark, folder), radius_arcsec * ARCSEC, "objectId")
 
 
 OBJECT_NEIGHBOR_COUNTS_SQL = f"""WITH {OBJECTS_SQL},
@@ -146,10 +142,5 @@ QUALIFY row_number() OVER (PARTITION BY objectId ORDER BY sep, neighbor_id) = 1"
 
 def friends_of_friends_groups(spark: SparkSession, folder: str, radius_arcsec: float = 1.0) -> DataFrame:
     """Groups of unassociated detections chained by neighbours within the radius."""
-    dets = unassociated_detections(spark, folder)
-    links = pairs_within(dets, dets, radius_arcsec * ARCSEC, {"src": "sourceId"},
-                         {"dst": "sourceId"}).where(F.col("src") < F.col("dst")).select("src", "dst")
-    groups = connected_components(dets.select(F.col("sourceId").alias("id")), links)
-    sizes = groups.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (groups.join(sizes, "component")
-            .select(F.col("id").alias("sourceId"), F.col("component").alias("group_id"), "group_size"))
+    work_dir(spark)
+    return friends_of_friends(unassociated_detections(spark, folder), radius_arcsec * ARCSEC)

@@ -83,3 +83,62 @@ def test_components_chain(spark):
     got = {r["id"]: r["component"] for r in connected_components(verts, edges).collect()}
     assert all(got[i] == 1 for i in range(1, 41))
     assert got[50] == 50 and got[100] == 100 and got[101] == 100
+
+
+def _brute_groups(rows, radius_deg):
+    ids = [r[0] for r in rows]
+    ra = np.array([r[1] for r in rows])
+    de = np.array([r[2] for r in rows])
+    parent = {i: i for i in ids}
+
+    def find(x):
+        while parent[x] != x:
+            parent[x] = parent[parent[x]]
+            x = parent[x]
+        return x
+    for i in range(len(ids)):
+        for j in np.nonzero(_haversine_deg(ra[i], de[i], ra, de) <= radius_deg)[0]:
+            a, b = find(ids[i]), find(ids[int(j)])
+            if a != b:
+                parent[max(a, b)] = min(a, b)
+    groups = {}
+    for i in ids:
+        groups.setdefault(find(i), []).append(i)
+    return {i: (min(g), len(g)) for g in groups.values() for i in g}
+
+
+def test_friends_of_friends_crowded_spots(spark):
+    from skyframe.operators.groups import friends_of_friends
+    rng = np.random.default_rng(3)
+    rows = []
+    # Made-up positions: a crowded spot, a chain across ra = 0, a spot near the pole, a loose field.
+    for i in range(1500):
+        rows.append((i, 10.0 + rng.normal(0, 0.1) / 3600, -2.0 + rng.normal(0, 0.1) / 3600))
+    for k in range(40):
+        rows.append((2000 + k, (359.9998 + k * 0.8 / 3600) % 360.0, 1.0))
+    for i in range(300):
+        rows.append((3000 + i, rng.uniform(0, 360), 89.9997 + rng.uniform(0, 0.0002)))
+    for i in range(800):
+        rows.append((5000 + i, 20 + rng.uniform(0, 0.02), rng.uniform(0, 0.02)))
+    df = spark.createDataFrame([(int(a), float(b), float(c)) for a, b, c in rows],
+                               "sourceId long, ra double, decl double")
+    got = {r["sourceId"]: (r["group_id"], r["group_size"])
+           for r in friends_of_friends(df, ARCSEC).collect()}
+    assert got == _brute_groups(rows, ARCSEC)
+
+
+def test_neighbor_counts_crowded_spot(spark):
+    from skyframe.operators.groups import neighbor_counts
+    rng = np.random.default_rng(9)
+    # Made-up positions: a crowded spot, a ring of 20" neighbours around it, a sparse field.
+    rows = [(i, 30.0 + rng.normal(0, 0.5) / 3600, 5.0 + rng.normal(0, 0.5) / 3600) for i in range(800)]
+    rows += [(1000 + k, 30.0 + 20 * np.cos(k) / 3600, 5.0 + 20 * np.sin(k) / 3600) for k in range(60)]
+    rows += [(2000 + i, 30 + rng.uniform(0, 0.05), 5 + rng.uniform(0, 0.05)) for i in range(400)]
+    df = spark.createDataFrame([(int(a), float(b), float(c)) for a, b, c in rows],
+                               "objectId long, ra double, decl double")
+    got = {r["objectId"]: r["n_neighbors"] for r in neighbor_counts(df, 30 * ARCSEC).collect()}
+    ra = np.array([r[1] for r in rows])
+    de = np.array([r[2] for r in rows])
+    want = {rows[i][0]: int((_haversine_deg(ra[i], de[i], ra, de) <= 30 * ARCSEC).sum()) - 1
+            for i in range(len(rows))}
+    assert got == want
