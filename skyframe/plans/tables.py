@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.sky import valid_position
 from skyframe.operators.extents import object_extents
-from skyframe.operators.merge import _table_exists, bucket_of, merge_keyed, read_merged
+from skyframe.operators.merge import table_exists, bucket_of, merge_keyed, read_merged
 from skyframe.operators.versions import distinct_objects
 from skyframe.plans.common import CURRENT_SQL, GOOD_SQL, OBJECTS_SQL, VALID_SQL
 from skyframe.plans.extents import zone_labels
@@ -84,14 +84,14 @@ def fold_extents(spark: SparkSession, extents_path: str, seen_path: str, batch:
     recs = (batch.where(F.col("objectId").isNotNull() & valid_position("ra", "decl"))
             .select("sourceId", "procHistoryId", "objectId", "ra", "decl")
             .dropDuplicates(["sourceId", "procHistoryId"]))
-    if _table_exists(spark, seen_path):
+    if table_exists(spark, seen_path):
         seen = spark.read.parquet(seen_path).select("sourceId", "procHistoryId")
         recs = recs.join(seen, ["sourceId", "procHistoryId"], "left_anti")
     recs = recs.checkpoint(eager=True)
     if recs.isEmpty():
         return
     new_ext = object_extents(recs, count_name="n_records")
-    if _table_exists(spark, extents_path):
+    if table_exists(spark, extents_path):
         old = spark.read.parquet(extents_path).drop("bucket")
         touched = new_ext.select("objectId")
         old = old.join(touched, "objectId", "left_semi")
@@ -114,7 +114,7 @@ def incremental_object_extents(spark: SparkSession, folder: str, unit: str = "mo
     seen_path = new_output_dir(spark, "incremental-seen")
     for start in arrival_batches(spark, src, unit):
         fold_extents(spark, extents_path, seen_path, in_batch(src, start, unit), buckets)
-    if not _table_exists(spark, extents_path):
+    if not table_exists(spark, extents_path):
         return spark.createDataFrame([], "objectId bigint, n_records bigint, max_source_id bigint, "
                                          "min_ra double, max_ra double, min_decl double, max_decl double")
     return read_merged(spark, extents_path).select(
