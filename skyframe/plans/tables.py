@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.sky import valid_position
 from skyframe.operators.extents import object_extents
-from skyframe.operators.merge import table_exists, bucket_of, merge_keyed, read_merged
+from skyframe.operators.merge import merge_keyed, read_merged, table_exists
 from skyframe.operators.versions import distinct_objects
 from skyframe.plans.common import CURRENT_SQL, GOOD_SQL, OBJECTS_SQL, VALID_SQL
 from skyframe.plans.extents import zone_labels
@@ -72,38 +72,40 @@ SELECT objectId, iauId, ra_PS, decl_PS, extendedness, rFlux_PS, chunkId, subChun
 # --- incremental extents ----------------------------------------------------------
 
 def fold_extents(spark: SparkSession, extents_path: str, seen_path: str, batch: DataFrame,
-                 buckets: int = 64) -> None:
-    """Fold one batch of detection records into saved per-object extents.
+                 batch_key: int, buckets: int = 64) -> None:
+    """Fold one batch of detection records into saved per-object extents, exactly once.
 
     Records (distinct sourceId, procHistoryId) with an object and a valid
-    position that are not yet in the seen table are aggregated and combined
-    with the saved extents of their objects; both tables are rewritten only in
-    the buckets the batch touches. A batch applied again finds all its records
-    seen and changes nothing.
+    position that no earlier batch counted are first saved as this batch's
+    part of the seen table (overwriting any earlier attempt of the same
+    batch), then aggregated and combined with the saved extents of their
+    objects. Every extents row carries the key of the last batch folded into
+    it, so objects already folded by an earlier attempt are skipped: running a
+    batch again, whole or after a failure at any step, changes nothing.
+    Batches must be folded in increasing key order.
     """
     recs = (batch.where(F.col("objectId").isNotNull() & valid_position("ra", "decl"))
             .select("sourceId", "procHistoryId", "objectId", "ra", "decl")
             .dropDuplicates(["sourceId", "procHistoryId"]))
     if table_exists(spark, seen_path):
-        seen = spark.read.parquet(seen_path).select("sourceId", "procHistoryId")
-        recs = recs.join(seen, ["sourceId", "procHistoryId"], "left_anti")
-    recs = recs.checkpoint(eager=True)
-    if recs.isEmpty():
-        return
+        earlier = (spark.read.parquet(seen_path).where(F.col("batch") != batch_key)
+                   .select("sourceId", "procHistoryId"))
+        recs = recs.join(earlier, ["sourceId", "procHistoryId"], "left_anti")
+    recs.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_key}")
+    recs = spark.read.schema(recs.schema).parquet(f"{seen_path}/batch={batch_key}")
     new_ext = object_extents(recs, count_name="n_records")
     if table_exists(spark, extents_path):
-        old = spark.read.parquet(extents_path).drop("bucket")
-        touched = new_ext.select("objectId")
-        old = old.join(touched, "objectId", "left_semi")
-        both = old.unionByName(new_ext)
-        new_ext = both.groupBy("objectId").agg(
+        saved = spark.read.parquet(extents_path).drop("bucket")
+        done = saved.where(F.col("_batch") >= batch_key).select("objectId")
+        new_ext = new_ext.join(done, "objectId", "left_anti")
+        old = saved.join(new_ext.select("objectId"), "objectId", "left_semi").drop("_batch")
+        new_ext = old.unionByName(new_ext).groupBy("objectId").agg(
             F.sum("n_records").cast("bigint").alias("n_records"),
             F.max("max_source_id").alias("max_source_id"),
             F.min("min_ra").alias("min_ra"), F.max("max_ra").alias("max_ra"),
             F.min("min_decl").alias("min_decl"), F.max("max_decl").alias("max_decl"))
-    merge_keyed(spark, extents_path, new_ext, "objectId", [F.col("n_records").desc()], buckets)
-    (recs.select("sourceId", "procHistoryId", bucket_of("sourceId", buckets).alias("bucket"))
-     .write.mode("append").partitionBy("bucket").parquet(seen_path))
+    merge_keyed(spark, extents_path, new_ext.withColumn("_batch", F.lit(batch_key).cast("bigint")),
+                "objectId", [F.col("_batch").desc()], buckets)
 
 
 def incremental_object_extents(spark: SparkSession, folder: str, unit: str = "month",
@@ -113,7 +115,8 @@ def incremental_object_extents(spark: SparkSession, folder: str, unit: str = "mo
     extents_path = new_output_dir(spark, "incremental-extents")
     seen_path = new_output_dir(spark, "incremental-seen")
     for start in arrival_batches(spark, src, unit):
-        fold_extents(spark, extents_path, seen_path, in_batch(src, start, unit), buckets)
+        fold_extents(spark, extents_path, seen_path, in_batch(src, start, unit),
+                     int(start.timestamp()), buckets)
     if not table_exists(spark, extents_path):
         return spark.createDataFrame([], "objectId bigint, n_records bigint, max_source_id bigint, "
                                          "min_ra double, max_ra double, min_decl double, max_decl double")

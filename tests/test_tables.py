@@ -46,8 +46,8 @@ def test_fold_rerun_changes_nothing(spark, sf_tiny):
     ext, seen = new_output_dir(spark, "ext"), new_output_dir(spark, "seen")
     batches = p.arrival_batches(spark, src, "month")
     for b in batches[:2]:
-        p.fold_extents(spark, ext, seen, p.in_batch(src, b, "month"), 4)
+        p.fold_extents(spark, ext, seen, p.in_batch(src, b, "month"), int(b.timestamp()), 4)
     before = sorted(tuple(r) for r in read_merged(spark, ext).collect())
-    p.fold_extents(spark, ext, seen, p.in_batch(src, batches[1], "month"), 4)
+    p.fold_extents(spark, ext, seen, p.in_batch(src, batches[1], "month"), int(batches[1].timestamp()), 4)
     after = sorted(tuple(r) for r in read_merged(spark, ext).collect())
     assert before == after
