@@ -163,3 +163,35 @@ def neighbor_counts(points: DataFrame, radius: float, key: str = "objectId") ->
             .join(from_points, key, "left")
             .select(key, (own + F.coalesce("_sure", F.lit(0)) + F.coalesce("_pts", F.lit(0)))
                     .cast("bigint").alias("n_neighbors")))
+
+
+def with_partner_elsewhere(points: DataFrame, radius: float, group: str,
+                           key: str = "sourceId") -> DataFrame:
+    """Keys of points that have another point within radius (deg) with a different ``group``.
+
+    Decided per fine cell where possible: a clique cell holding two groups
+    marks all its points; a surely linked neighbour cell marks a point when
+    it holds a group other than the point's; only uncertain cell pairs and
+    non-clique cells compare points one by one.
+    """
+    _, nodes, judged, to_check = cell_plan(points, radius, key)
+    pts = nodes.join(points.select(key, group), key)
+    cstat = pts.groupBy("_cell_id").agg(F.min(group).alias("g_lo"), F.max(group).alias("g_hi"))
+    sure = judged.where("sure").select("a", "b")
+    both = sure.unionByName(sure.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    around = (both.join(cstat.withColumnRenamed("_cell_id", "b"), "b")
+              .groupBy("a").agg(F.max((F.col("g_lo") != F.col("g_hi")).cast("int")).alias("n_multi"),
+                                F.min("g_lo").alias("v_lo"), F.max("g_hi").alias("v_hi")))
+    by_cells = (pts.join(cstat, "_cell_id").join(around.withColumnRenamed("a", "_cell_id"), "_cell_id", "left")
+                .where((F.col("clique") & (F.col("g_lo") != F.col("g_hi")))
+                       | (F.col("n_multi") == 1)
+                       | (F.col("v_lo") != F.col("v_hi"))
+                       | (F.col("v_lo") != F.col(group)))
+                .select(key))
+    gp = pts.select(key, F.col(group).alias("_g"))
+    by_points = (_point_pairs(nodes, to_check, radius, key)
+                 .join(gp.withColumnRenamed(key, "ka").withColumnRenamed("_g", "ga"), "ka")
+                 .join(gp.withColumnRenamed(key, "kb").withColumnRenamed("_g", "gb"), "kb")
+                 .where(F.col("ga") != F.col("gb")))
+    directed = by_points.select(F.col("ka").alias(key)).unionByName(by_points.select(F.col("kb").alias(key)))
+    return by_cells.unionByName(directed).distinct()

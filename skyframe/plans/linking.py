@@ -32,8 +32,10 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.sky import angular_separation, valid_position, wrapped_delta
 from skyframe.operators.components import connected_components
-from skyframe.operators.spatial import ARCSEC, pairs_within, with_cell, with_search_cells
+from skyframe.operators.groups import with_partner_elsewhere
+from skyframe.operators.spatial import ARCSEC, with_cell, with_search_cells
 from skyframe.plans.common import current
+from skyframe.session import work_dir
 
 
 def unassociated(spark: SparkSession, folder: str) -> DataFrame:
@@ -42,11 +44,13 @@ def unassociated(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def moving_candidates(dets: DataFrame, static_arcsec: float = 2.0) -> DataFrame:
-    """Detections with no counterpart at the same spot on another night."""
-    pairs = pairs_within(dets, dets, static_arcsec * ARCSEC,
-                         {"a": "sourceId", "ta": "taiMidPoint"}, {"b": "sourceId", "tb": "taiMidPoint"})
-    static = (pairs.where(F.floor("ta") != F.floor("tb")).select(F.col("a").alias("sourceId"))
-              .distinct())
+    """Detections with no counterpart at the same spot on another night.
+
+    Crowded spots are settled cell by cell, without listing their pairs.
+    """
+    work_dir(dets.sparkSession)
+    nights = dets.select("sourceId", "ra", "decl", F.floor("taiMidPoint").cast("long").alias("night"))
+    static = with_partner_elsewhere(nights, static_arcsec * ARCSEC, "night")
     return dets.join(static, "sourceId", "left_anti")
 
 

@@ -142,3 +142,23 @@ def test_neighbor_counts_crowded_spot(spark):
     want = {rows[i][0]: int((_haversine_deg(ra[i], de[i], ra, de) <= 30 * ARCSEC).sum()) - 1
             for i in range(len(rows))}
     assert got == want
+
+
+def test_partner_elsewhere_matches_brute_force(spark):
+    from skyframe.operators.groups import with_partner_elsewhere
+    rng = np.random.default_rng(4)
+    # Made-up detections: a crowded static spot seen on many nights, a one-night spot, scattered singles.
+    rows = [(i, 50 + rng.normal(0, 0.2) / 3600, 1 + rng.normal(0, 0.2) / 3600, int(rng.integers(0, 30)))
+            for i in range(700)]
+    rows += [(1000 + i, 51 + rng.normal(0, 0.2) / 3600, 1.0, 7) for i in range(200)]
+    rows += [(2000 + i, 52 + rng.uniform(0, 0.01), 1 + rng.uniform(0, 0.01), int(rng.integers(0, 3)))
+             for i in range(500)]
+    df = spark.createDataFrame([(int(a), float(b), float(c), int(d)) for a, b, c, d in rows],
+                               "sourceId long, ra double, decl double, night long")
+    got = {r["sourceId"] for r in with_partner_elsewhere(df, 2 * ARCSEC, "night").collect()}
+    ra = np.array([r[1] for r in rows])
+    de = np.array([r[2] for r in rows])
+    nt = np.array([r[3] for r in rows])
+    want = {rows[i][0] for i in range(len(rows))
+            if ((_haversine_deg(ra[i], de[i], ra, de) <= 2 * ARCSEC) & (nt != nt[i])).any()}
+    assert got == want
