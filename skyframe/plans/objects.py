@@ -302,6 +302,26 @@ SELECT objectId, filterId, CAST(count(*) AS INTEGER) AS n_points,
 FROM m WHERE psfFlux IS NOT NULL GROUP BY objectId, filterId"""
 
 
+def object_light_curve_points(spark: SparkSession, folder: str) -> DataFrame:
+    """Light-curve points in long form: one row per point, numbered per object and filter.
+
+    The numbering comes from the balanced ordered scan, so a very long series
+    is spread over many tasks instead of being gathered into one row.
+    """
+    m = (current_matched(spark, folder).where(F.col("psfFlux").isNotNull())
+         .select("objectId", "filterId", "taiMidPoint", "psfFlux", "psfFluxSigma", "sourceId")
+         .withColumn("_series", F.struct("objectId", "filterId")))
+    s = ordered_scan(m, "_series", ["taiMidPoint", "sourceId"])
+    return s.select("objectId", "filterId", "seq", "taiMidPoint", "psfFlux", "psfFluxSigma", "sourceId")
+
+
+OBJECT_LIGHT_CURVE_POINTS_SQL = f"""WITH {MATCHED_SQL}
+SELECT objectId, filterId,
+       row_number() OVER (PARTITION BY objectId, filterId ORDER BY taiMidPoint, sourceId) AS seq,
+       taiMidPoint, psfFlux, psfFluxSigma, sourceId
+FROM m WHERE psfFlux IS NOT NULL"""
+
+
 def flux_variability(detections: DataFrame, min_points: int = 2) -> DataFrame:
     """Weighted mean flux and constant-flux chi-square per object and filter.
 

@@ -20,6 +20,7 @@ CASES = [
     (p.object_mean_position, p.OBJECT_MEAN_POSITION_SQL),
     (p.object_proper_motion_fit, p.OBJECT_PROPER_MOTION_FIT_SQL),
     (p.object_light_curves, p.OBJECT_LIGHT_CURVES_SQL),
+    (p.object_light_curve_points, p.OBJECT_LIGHT_CURVE_POINTS_SQL),
     (p.object_flux_variability, p.OBJECT_FLUX_VARIABILITY_SQL),
     (p.variable_object_candidates, p.VARIABLE_OBJECT_CANDIDATES_SQL),
     (p.moving_object_tracks, p.MOVING_OBJECT_TRACKS_SQL),
