@@ -15,17 +15,12 @@ from pyspark.sql import functions as F
 from skyframe.plans.shards import OBJECT, SOURCE
 from skyframe.session import new_output_dir
 from skyframe.sources import shards, tables
-from skyframe.sources.ddl import Layout, column_rows, layout_from_rows
+from skyframe.sources.ddl import Layout, layouts_from_table
 
 
 def layouts(spark: SparkSession, folder: str) -> dict[str, Layout]:
     """Every catalog's layout from the DDL table (a few hundred rows, read once)."""
-    ddl = tables.ddl_lines(spark, folder)
-    collected = {}
-    for r in ddl.select("catalog").distinct().collect():
-        cat = r["catalog"]
-        collected[cat] = layout_from_rows(cat, column_rows(ddl.where(F.col("catalog") == cat)).collect())
-    return collected
+    return layouts_from_table(tables.ddl_lines(spark, folder))
 
 
 # --- shard inventory ---------------------------------------------------------

@@ -92,12 +92,13 @@ def column_rows(statement: DataFrame, line_no: str = "line_no", line: str = "lin
     text = F.col(line)
     is_column = ~F.upper(F.trim(text)).startswith("CREATE") & ~F.trim(text).startswith(")") \
         & (F.trim(text) != "")
+    keep = [F.col("catalog")] if "catalog" in statement.columns else []
     cols = statement.where(is_column).select(
-        F.col(line_no).alias("line_no"),
+        *keep, F.col(line_no).alias("line_no"),
         F.regexp_extract(text, _COLUMN_LINE, 1).alias("name"),
         F.regexp_extract(text, _COLUMN_LINE, 2).alias("sql_type"),
         F.upper(F.regexp_extract(text, _COLUMN_LINE, 3)).alias("constraint"))
-    return cols.select("line_no", "name", "sql_type",
+    return cols.select(*keep, "line_no", "name", "sql_type",
                        F.regexp_replace("constraint", r"\s+", " ").eqNullSafe("NOT NULL").alias("not_null"))
 
 
@@ -118,6 +119,14 @@ def layout_from_table(ddl: DataFrame, catalog: str) -> Layout:
     return layout_from_rows(catalog, rows)
 
 
+def layouts_from_table(ddl: DataFrame) -> dict[str, Layout]:
+    """Layouts of every catalog in a table of statement lines, read with one job."""
+    by_catalog: dict[str, list] = {}
+    for r in column_rows(ddl).collect():
+        by_catalog.setdefault(r["catalog"], []).append(r)
+    return {cat: layout_from_rows(cat, rows) for cat, rows in by_catalog.items()}
+
+
 def layout_from_file(spark: SparkSession, path: str, table: str | None = None) -> Layout:
     """Layout from a ``CREATE TABLE`` text file (one statement)."""
     lines = spark.read.text(path).select(
