@@ -102,6 +102,18 @@ MATCHED_POSITIONS_SQL = f"""SELECT sourceId, objectId, ra, decl FROM catalog_sou
 WHERE objectId IS NOT NULL AND {VALID_SQL}"""
 
 
+def matched_positions_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: associated rows as delivered, and how many of them have an unusable position."""
+    rows = tables.detections(spark, folder).where(F.col("objectId").isNotNull())
+    bad = ~F.coalesce(valid_position("ra", "decl"), F.lit(False))
+    return rows.agg(F.count(F.lit(1)).alias("n_associated"), F.count_if(bad).alias("n_rejected"))
+
+
+MATCHED_POSITIONS_REPORT_SQL = f"""SELECT count(*) AS n_associated,
+       count(*) FILTER (WHERE NOT coalesce({VALID_SQL}, false)) AS n_rejected
+FROM catalog_source WHERE objectId IS NOT NULL"""
+
+
 def grid_splits(spark: SparkSession, folder: str) -> DataFrame:
     """Midpoint cuts of the bounding box of current associated detections."""
     return zones.grid_splits(sky_bounds(spark, folder))

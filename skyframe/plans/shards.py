@@ -61,6 +61,11 @@ def skipped_line_count(lines: DataFrame, layout: Layout) -> DataFrame:
                       F.count_if(~F.coalesce(usable, F.lit(False))).alias("n_skipped"))
 
 
+def source_line_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One row: Source lines delivered, and how many the per-object jobs skip as unusable."""
+    return skipped_line_count(*catalog_inputs(spark, folder, SOURCE))
+
+
 # --- detections per object -----------------------------------------------------
 
 def count_by_object(lines: DataFrame, layout: Layout) -> DataFrame:
@@ -88,6 +93,10 @@ u AS (SELECT sid AS sourceId, oid AS objectId, ra, decl FROM p
       WHERE sid IS NOT NULL AND (o = 'NULL' OR oid IS NOT NULL)
         AND isfinite(ra) AND isfinite(decl))"""
 
+SOURCE_LINE_REPORT_SQL = USABLE_SOURCE_LINES_SQL + """
+SELECT (SELECT count(*) FROM catalog_lines WHERE catalog = 'Source') AS n_lines,
+       (SELECT count(*) FROM catalog_lines WHERE catalog = 'Source') - (SELECT count(*) FROM u) AS n_skipped"""
+
 DETECTIONS_PER_OBJECT_SQL = USABLE_SOURCE_LINES_SQL + """
 SELECT objectId, count(*) AS n_sources FROM u WHERE objectId IS NOT NULL GROUP BY objectId"""
 

@@ -14,6 +14,7 @@ CASES = [
     (p.object_displacement, p.OBJECT_DISPLACEMENT_SQL),
     (p.top_movers, p.TOP_MOVERS_SQL),
     (p.matched_positions, p.MATCHED_POSITIONS_SQL),
+    (p.matched_positions_report, p.MATCHED_POSITIONS_REPORT_SQL),
     (p.grid_splits, p.GRID_SPLITS_SQL),
     (p.zone_labels, p.ZONE_LABELS_SQL),
     (p.zone_occupancy, p.ZONE_OCCUPANCY_SQL),

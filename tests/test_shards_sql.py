@@ -9,6 +9,7 @@ from tests.compare import assert_same, duck
 
 CASES = [
     (p.detections_per_object, p.DETECTIONS_PER_OBJECT_SQL),
+    (p.source_line_report, p.SOURCE_LINE_REPORT_SQL),
     (p.object_extents, p.OBJECT_EXTENTS_SQL),
     (p.extents_round_trip, p.EXTENTS_ROUND_TRIP_SQL),
     (p.largest_mover, p.LARGEST_MOVER_SQL),
