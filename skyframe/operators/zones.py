@@ -1,8 +1,9 @@
 """Zoning of sky positions: midpoint grids, k-by-k grids and adaptive quadtrees.
 
-A grid is a one-row DataFrame derived from an ungrouped aggregate, so its size
-is fixed at one row whatever the input; it is attached to every detection by
-a broadcast nested-loop join with that one-row build side.
+A grid (or a bounding box) is a one-row DataFrame from an ungrouped
+aggregate. It reaches the detections as a scalar subquery returning one
+struct: Spark evaluates it once and uses the value in the projection, so no
+join is needed and nothing passes through Python.
 """
 
 from __future__ import annotations
@@ -28,17 +29,21 @@ def quadrant_label(ra, decl, split_ra, split_decl):
                     F.when(decl < split_decl, F.lit("0")).otherwise(F.lit("1")))
 
 
+def one_row(df: DataFrame, names: list[str]) -> dict:
+    """Columns of a one-row DataFrame as values of a single scalar subquery."""
+    value = df.select(F.struct(*names).alias("_row")).scalar()
+    return {n: value.getField(n) for n in names}
+
+
 def assign_zones(points: DataFrame, splits: DataFrame, keep: list[str]) -> DataFrame:
     """Label each point with its quadrant of a one-row grid of cuts.
 
-    ``splits`` must hold exactly one row (it is broadcast). A null grid (no
-    bounds) can only come from empty input, so no row is labelled null.
+    ``splits`` must hold exactly one row. A null grid (no bounds) can only
+    come from empty input, so no row is labelled null.
     """
-    grid = F.broadcast(splits.select("split_ra", "split_decl"))
-    return (points.crossJoin(grid)
-                  .select(*keep, quadrant_label(F.col("ra"), F.col("decl"),
-                                                F.col("split_ra"), F.col("split_decl"))
-                          .alias("zone")))
+    cuts = one_row(splits, ["split_ra", "split_decl"])
+    return points.select(*keep, quadrant_label(F.col("ra"), F.col("decl"),
+                                               cuts["split_ra"], cuts["split_decl"]).alias("zone"))
 
 
 def fixed_zones(points: DataFrame, split_ra: float, split_decl: float,
@@ -53,16 +58,14 @@ def grid_cells(points: DataFrame, bounds: DataFrame, k: int, keep: list[str]) ->
     """Cells of a k-by-k grid over the bounds; the maximum falls in the last cell."""
     if k < 1:
         raise ValueError("k must be at least 1")
-    box = F.broadcast(bounds.select("min_ra", "max_ra", "min_decl", "max_decl"))
+    box = one_row(bounds, ["min_ra", "max_ra", "min_decl", "max_decl"])
 
-    def cell(v: str, lo: str, hi: str):
-        raw = F.floor((F.col(v) - F.col(lo)) / (F.col(hi) - F.col(lo)) * F.lit(k))
-        return (F.when(F.col(hi) == F.col(lo), F.lit(0))
-                 .otherwise(F.least(raw, F.lit(k - 1)))).cast("int")
+    def cell(v: str, lo, hi):
+        raw = F.floor((F.col(v) - lo) / (hi - lo) * F.lit(k))
+        return (F.when(hi == lo, F.lit(0)).otherwise(F.least(raw, F.lit(k - 1)))).cast("int")
 
-    return (points.crossJoin(box)
-                  .select(*keep, cell("ra", "min_ra", "max_ra").alias("cell_ra"),
-                          cell("decl", "min_decl", "max_decl").alias("cell_decl")))
+    return points.select(*keep, cell("ra", box["min_ra"], box["max_ra"]).alias("cell_ra"),
+                         cell("decl", box["min_decl"], box["max_decl"]).alias("cell_decl"))
 
 
 def quadtree_paths(points: DataFrame, bounds: DataFrame, levels: int,
@@ -74,10 +77,10 @@ def quadtree_paths(points: DataFrame, bounds: DataFrame, levels: int,
     only on the root box and the point. Successive projections keep each
     level's box as columns rather than one exponentially nested expression.
     """
-    box = F.broadcast(bounds.select(
-        F.col("min_ra").alias("_lo_ra"), F.col("max_ra").alias("_hi_ra"),
-        F.col("min_decl").alias("_lo_decl"), F.col("max_decl").alias("_hi_decl")))
-    cur = points.select(*keep, "ra", "decl").crossJoin(box).withColumn("path", F.lit(""))
+    box = one_row(bounds, ["min_ra", "max_ra", "min_decl", "max_decl"])
+    cur = points.select(*keep, "ra", "decl", box["min_ra"].alias("_lo_ra"),
+                        box["max_ra"].alias("_hi_ra"), box["min_decl"].alias("_lo_decl"),
+                        box["max_decl"].alias("_hi_decl"), F.lit("").alias("path"))
     for _ in range(levels):
         mid_ra = (F.col("_lo_ra") + F.col("_hi_ra")) / 2.0
         mid_decl = (F.col("_lo_decl") + F.col("_hi_decl")) / 2.0

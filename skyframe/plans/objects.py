@@ -132,11 +132,9 @@ def top_observed_objects(spark: SparkSession, folder: str, k: int = 100) -> Data
     """The k objects with the most current detections, with their share of all."""
     m = current_matched(spark, folder).select("objectId")
     counts = m.groupBy("objectId").agg(F.count(F.lit(1)).alias("n_sources"))
-    total = m.agg(F.count(F.lit(1)).alias("_total"))
+    total = m.agg(F.count(F.lit(1)).alias("_total")).scalar()
     top = top_ranked(counts, k, [F.col("n_sources").desc(), F.col("objectId").asc()])
-    return (top.crossJoin(F.broadcast(total))
-            .select("rank", "objectId", "n_sources",
-                    (F.col("n_sources") / F.col("_total")).alias("share")))
+    return top.select("rank", "objectId", "n_sources", (F.col("n_sources") / total).alias("share"))
 
 
 TOP_OBSERVED_OBJECTS_SQL = f"""WITH {MATCHED_SQL},
