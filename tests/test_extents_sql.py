@@ -31,3 +31,14 @@ CASES = [
 def test_matches_sql(spark, request, which, job, sql):
     folder = request.getfixturevalue(which)
     assert_same(job(spark, folder), duck(folder, sql))
+
+
+@pytest.mark.parametrize("which", ["sf_small", "odd_dir"])
+def test_matched_positions_reports_rejections_in_the_same_pass(spark, request, which):
+    folder = request.getfixturevalue(which)
+    rows, observation = p.matched_positions_observed(spark, folder)
+    n_rows = rows.count()
+    metrics = observation.get
+    expected = duck(folder, p.MATCHED_POSITIONS_REPORT_SQL).iloc[0]
+    assert metrics["n_rejected"] == expected["n_rejected"]
+    assert metrics["n_associated"] == expected["n_associated"] == n_rows + metrics["n_rejected"]
