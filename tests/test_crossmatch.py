@@ -29,8 +29,8 @@ def test_matches_sql(spark, request, which, job, sql):
 
 
 def _haversine_deg(ra1, d1, ra2, d2):
-    d1, d2, r1, r2 = map(np.radians, (d1, d2, ra1, ra2))
-    h = np.sin((d2 - d1) / 2) ** 2 + np.cos(d1) * np.cos(d2) * np.sin((r2 - r1) / 2) ** 2
+    dd, dr = np.radians(np.subtract(d2, d1)), np.radians(np.subtract(ra2, ra1))
+    h = np.sin(dd / 2) ** 2 + np.cos(np.radians(d1)) * np.cos(np.radians(d2)) * np.sin(dr / 2) ** 2
     return np.degrees(2 * np.arcsin(np.sqrt(np.minimum(h, 1.0))))
 
 
@@ -162,3 +162,32 @@ def test_partner_elsewhere_matches_brute_force(spark):
     want = {rows[i][0] for i in range(len(rows))
             if ((_haversine_deg(ra[i], de[i], ra, de) <= 2 * ARCSEC) & (nt != nt[i])).any()}
     assert got == want
+
+
+def test_nearest_neighbors_brute_force(spark):
+    from skyframe.plans.crossmatch import nearest_neighbors
+    rng = np.random.default_rng(12)
+    # Made-up positions: a clump, exact ties, a pair across ra = 0, isolated points.
+    rows = [(i, 40 + rng.normal(0, 2) / 3600, 3 + rng.normal(0, 2) / 3600) for i in range(150)]
+    rows += [(500, 10.0, 0.0), (501, 10.0 + 30 / 3600, 0.0), (502, 10.0 - 30 / 3600, 0.0)]
+    rows += [(600, 359.99, 2.0), (601, 0.01, 2.0)]
+    rows += [(700 + i, rng.uniform(0, 360), rng.uniform(-60, 60)) for i in range(60)]
+    df = spark.createDataFrame([(int(a), float(b), float(c)) for a, b, c in rows],
+                               "objectId long, ra double, decl double")
+    radius = 600 * ARCSEC
+    got = {r["objectId"]: (r["neighbor_id"], r["sep_deg"]) for r in nearest_neighbors(df, radius).collect()}
+    ra = np.array([r[1] for r in rows])
+    de = np.array([r[2] for r in rows])
+    ids = np.array([r[0] for r in rows])
+    want = {}
+    for i in range(len(rows)):
+        sep = _haversine_deg(ra[i], de[i], ra, de)
+        sep[i] = np.inf
+        ok = np.nonzero(sep <= radius)[0]
+        if len(ok):
+            best = min(ok, key=lambda j: (sep[j], ids[j]))
+            want[int(ids[i])] = (int(ids[best]), float(sep[best]))
+    assert set(got) == set(want)
+    for k, (nid, sep) in want.items():
+        assert got[k][0] == nid and abs(got[k][1] - sep) <= 1e-12
+    assert got[600][0] == 601 and got[500][0] in (501, 502)
