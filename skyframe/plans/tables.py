@@ -95,7 +95,7 @@ def fold_extents(spark: SparkSession, extents_path: str, seen_path: str, batch:
     recs = spark.read.schema(recs.schema).parquet(f"{seen_path}/batch={batch_key}")
     new_ext = object_extents(recs, count_name="n_records")
     if table_exists(spark, extents_path):
-        saved = spark.read.parquet(extents_path).drop("bucket")
+        saved = read_merged(spark, extents_path)
         done = saved.where(F.col("_batch") >= batch_key).select("objectId")
         new_ext = new_ext.join(done, "objectId", "left_anti")
         old = saved.join(new_ext.select("objectId"), "objectId", "left_semi").drop("_batch")
