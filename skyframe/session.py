@@ -11,7 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # handling, and no web UI.
@@ -60,3 +60,14 @@ def work_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, label: str) -> str:
     """A fresh, not yet existing folder under the work folder."""
     return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def saved(df: DataFrame, label: str) -> DataFrame:
+    """The rows of ``df``, written once as Parquet under the work folder and read back.
+
+    Cuts the plan, and computes ``df`` once however many branches read it. The
+    files are in shared storage, so they survive the loss of any executor.
+    """
+    path = new_output_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
