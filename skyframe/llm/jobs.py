@@ -7,8 +7,10 @@ Each job takes the session and a folder holding ``documents.parquet``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyframe.llm import exact_duplicates as exact
+from skyframe.llm import mixing, packing
 from skyframe.llm import near_duplicates as near
 from skyframe.sources.tables import read_table
 
@@ -21,3 +23,14 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """For every document the one that stays among those with the same text."""
     return exact.exact_duplicates(read_table(spark, folder, "documents"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words a mix of one and a half times the corpus takes from each document, sources weighed 5, 2, 1."""
+    mixed = mixing.mix(read_table(spark, folder, "documents"), weights=(5, 2, 1), total=1.5, most=2.0)
+    return mixed.select("doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of at most 4096 tokens."""
+    return packing.pack(read_table(spark, folder, "documents"), window=4096, end_id=2)
