@@ -6,7 +6,8 @@ on one task, and a bright star with a tenth of all detections would then be
 sorted by a single task. Instead:
 
 1. range-partition the rows on (key, order...): Spark samples the sort keys,
-   so a hot key is spread over many consecutive range partitions;
+   so a hot key is spread over many consecutive range partitions; write the
+   rows with their partition number once;
 2. number the rows and take predecessors within each (partition, key) slice,
    a window whose groups are at most one range partition large;
 3. per (partition, key) slice keep its row count and its last row (an
@@ -26,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from skyframe.session import work_dir
+from skyframe.session import saved
 
 
 def ordered_scan(df: DataFrame, key: str, order: list[str], carry: list[str] | None = None,
@@ -43,8 +44,9 @@ def ordered_scan(df: DataFrame, key: str, order: list[str], carry: list[str] | N
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     w_col = F.col(weight) if weight else F.lit(1)
-    ranged = (df.repartitionByRange(n, key, *order)
-                .withColumn("_slice", F.spark_partition_id()))
+    # Written once: both uses below must see the same slices, and a second range
+    # shuffle could sample other boundaries.
+    ranged = saved(df.repartitionByRange(n, key, *order).withColumn("_slice", F.spark_partition_id()), "ranged")
     local_w = Window.partitionBy("_slice", key).orderBy(*order)
     running = local_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     local = ranged.withColumn("_lseq", F.sum(w_col).over(running))
@@ -77,14 +79,12 @@ def exact_quantiles(df: DataFrame, key: str, value: str, ranks: dict) -> DataFra
     ordered scan that accumulates multiplicities, so no key's values are
     gathered in one task. A value covers ranks (running - count, running].
     The distinct table feeds the scan's sampling, its slices, and the counts,
-    so it is checkpointed once to the shared checkpoint folder rather than
-    recomputed from the input by each branch.
+    so it is written once to the shared work folder rather than recomputed
+    from the input by each branch.
     Returns one row per key with ``n`` and one column per rank.
     """
-    work_dir(df.sparkSession)
-    distinct = (df.where(F.col(value).isNotNull()).groupBy(key, value)
-                .agg(F.count(F.lit(1)).alias("_cnt"))
-                .checkpoint(eager=True))
+    distinct = saved(df.where(F.col(value).isNotNull()).groupBy(key, value)
+                     .agg(F.count(F.lit(1)).alias("_cnt")), "distinct")
     scanned = ordered_scan(distinct, key, [value], weight="_cnt", seq="_cum")
     counts = distinct.groupBy(key).agg(F.sum("_cnt").cast("bigint").alias("n"))
     wanted = counts.select(key, "n", *[F.greatest(F.lit(1), r.cast("bigint")).alias(name)
