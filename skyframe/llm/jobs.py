@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm import exact_duplicates as exact
-from skyframe.llm import mixing, packing
+from skyframe.llm import mixing, packing, secrets
 from skyframe.llm import near_duplicates as near
 from skyframe.sources.tables import read_table
 
@@ -34,3 +34,12 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in training sequences of at most 4096 tokens."""
     return packing.pack(read_table(spark, folder, "documents"), window=4096, end_id=2)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in every document: counts of the known forms, their digest, and all spans."""
+    found = secrets.find_secrets(read_table(spark, folder, "documents"))
+    kinds = ("assign", "access", "hex")
+    every = F.col("secrets")
+    counts = [F.size(secrets.of_kind(every, kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
+    return found.select("doc_id", *counts, F.sha2(secrets.written(secrets.of_kind(every, *kinds)), 256).alias("base_sha256"), secrets.written(every).alias("spans"))
