@@ -6,11 +6,11 @@ Each job takes the session and a folder holding ``documents.parquet``,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm import exact_duplicates as exact
-from skyframe.llm import mixing, packing, secrets
+from skyframe.llm import fingerprints, languages, mixing, packing, quality, secrets, toxicity
 from skyframe.llm import near_duplicates as near
 from skyframe.sources.tables import read_table
 
@@ -43,3 +43,33 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     every = F.col("secrets")
     counts = [F.size(secrets.of_kind(every, kind)).cast("long").alias(f"n_{kind}") for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(secrets.written(secrets.of_kind(every, *kinds)), 256).alias("base_sha256"), secrets.written(every).alias("spans"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Merkle fingerprints of every document and of a half-edited copy, with their likeness."""
+    return fingerprints.compare_with_edit(read_table(spark, folder, "documents"))
+
+
+def fold(key: str, folds: int) -> Column:
+    """A row's fold by the CRC-32 of its id as text."""
+    return F.crc32(F.col(key).cast("string").cast("binary")) % folds
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from four of five folds."""
+    docs = read_table(spark, folder, "documents")
+    filters = languages.learn_languages(docs.where(fold("doc_id", 5) != 0).select("lang", "text"))
+    found = languages.identify_languages(docs, filters)
+    return found.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"), "lang_pred", "score")
+
+
+def quality_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents an importance resampling towards good text keeps."""
+    return quality.resample_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels")).drop("_row")
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, learned from the labels of three of four folds."""
+    labels = read_table(spark, folder, "labels").where(fold("doc_id", 4) != 2)
+    scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels)
+    return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
