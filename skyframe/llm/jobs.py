@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm import exact_duplicates as exact
-from skyframe.llm import fingerprints, languages, mixing, packing, quality, secrets, toxicity
+from skyframe.llm import fingerprints, languages, mixing, packing, pages, quality, secrets, toxicity
 from skyframe.llm import near_duplicates as near
 from skyframe.sources.tables import read_table
 
@@ -73,3 +73,9 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     labels = read_table(spark, folder, "labels").where(fold("doc_id", 4) != 2)
     scored = toxicity.score_toxicity(read_table(spark, folder, "documents"), labels)
     return scored.select("doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every web page."""
+    found = pages.extract_text(read_table(spark, folder, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
