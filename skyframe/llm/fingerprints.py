@@ -85,9 +85,10 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = keys.agg(F.min("key").alias(ROW)).where(F.col(ROW).isNotNull())
     ring = first.select(ROW, *[last.select(F.struct("key", "chars")).scalar()[c].alias(n) for c, n in (("key", "to"), ("chars", "chars"))])
     links = saved(inner.unionByName(ring), "next-ids")
-    patches = (rows.join(links, ROW).dropDuplicates([ROW])
+    patches = (rows.join(links, ROW)
                .select(F.col("to").alias(ROW), F.expr("substring(text, 1, cast(floor(chars / 2) as int))").alias("patch"),
-                       leaf_set(leaf_digests(F.col("text"))).alias("next_leaves")))
+                       leaf_set(leaf_digests(F.col("text"))).alias("next_leaves"))
+               .dropDuplicates([ROW]))  # shuffled by the key of the join that follows, so once
     return rows.join(patches, ROW).select(F.col(f"{ROW}.id").alias("id"), "text", "patch", "next_leaves")
 
 
