@@ -17,7 +17,9 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -26,12 +28,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from skyframe.session import saved
 
 STEP = 16
 # Words whose token ids a Python worker remembers.
-WORDS_KEPT = 400_000
+WORDS_KEPT = 800_000
 # Left-over pieces packed by one task.
 REST_ROWS = 200_000
 
@@ -40,26 +43,54 @@ class WordIds(dict):
     """Token ids of words as little-endian 32-bit integers, encoded when first seen.
 
     Holds for tokenizers that drop white space and never join what it separates.
+    Where the tokenizer lower-cases, splits off punctuation and spells letters as
+    bytes (tried out on ``PROBES``), plain words go to its model directly, which is
+    ten times as fast as its whole chain of steps.
     """
 
+    PROBES = ("Word", "\u00c9t\u00e9", "stra\u00dfe", "end.", "and,", "ABC")
+
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
+        self.model, self.spelling = self.tokenizer.model, ByteLevel(add_prefix_space=False, use_regex=False)
+        self.direct = all(self.plain(w.encode()) == self.encoded(w) for w in self.PROBES)
+        self.clear()
+
+    def encoded(self, word: str) -> bytes:
+        return array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+
+    def plain(self, word: bytes) -> bytes | None:
+        """Ids of a word of Latin letters, perhaps with a full stop or comma; None for any other."""
+        if word[-1:] in (b".", b",") and word[:-1].isalpha():
+            return self[word[:-1]] + self[word[-1:]]
+        spelled = word.decode("utf-8", "replace").lower()
+        if not word.isalpha():  # not ASCII letters alone
+            if not spelled.isalpha() or max(spelled) >= "\u0250":
+                return None
+            spelled = self.spelling.pre_tokenize_str(spelled)[0][0]
+        return array("I", [token.id for token in self.model.tokenize(spelled)]).tobytes()
 
     def __missing__(self, word: bytes) -> bytes:
-        if len(self) >= WORDS_KEPT:
-            self.clear()
-        ids = self.tokenizer.encode(word.decode("utf-8", "replace"), add_special_tokens=False).ids
-        self[word] = found = np.array(ids, "<u4").tobytes()
+        found = self.plain(word) if getattr(self, "direct", False) else None
+        if found is None:
+            found = self.encoded(word.decode("utf-8", "replace"))
+        if len(self) < WORDS_KEPT:  # frequent words come early
+            self[word] = found
         return found
 
 
+@cache
+def word_ids(path: str) -> WordIds:
+    """One for each file and Python worker, which keeps it from task to task."""
+    return WordIds(path)
+
+
 def token_pieces(path: str, end_id: int, window: int):
     """A function for mapInArrow over (id, text): pieces of at most ``window`` tokens, numbered by length."""
-    known: dict[str, WordIds] = {}
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = known.setdefault(path, WordIds(path))
+        words = word_ids(path)
         task, seen = TaskContext.get().partitionId(), np.zeros(-(-window // STEP) + 1, np.int64)
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
