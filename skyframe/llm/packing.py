@@ -34,7 +34,7 @@ from skyframe.session import saved
 
 STEP = 16
 # Words whose token ids a Python worker remembers.
-WORDS_KEPT = 800_000
+WORDS_KEPT = 450_000
 # Left-over pieces packed by one task.
 REST_ROWS = 200_000
 
