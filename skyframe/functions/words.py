@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 # The six white-space characters that separate words: space, tab, CR, LF, FF, VT.
 WORD_SEPARATORS = "[ \\t\\r\\n\\f\\x0B]+"
-BLANK_LINE = "^[ \\t\\r\\n\\f\\x0B]*$"
+BLANK_LINE = "^[ \\t\\r\\n\\f\\x0B]*\\z"
 
 
 def _c(c: Column | str) -> Column:

@@ -47,7 +47,7 @@ def smallest_ra_arcs(points: DataFrame, key: str = "objectId") -> DataFrame:
         key, "n_sources", "min_decl", "max_decl",
         F.when(wrap_gap > 180.0, F.col("min_ra"))
          .when(mid_gap > 180.0, F.col("above_lo")).alias("ra_start"),
-        F.when(wrap_gap > 180.0, 360.0 - wrap_gap)
+        F.when(wrap_gap > 180.0, F.col("max_ra") - F.col("min_ra"))
          .when(mid_gap > 180.0, 360.0 - mid_gap).alias("ra_width"))
     easy = solved.where(F.col("ra_start").isNotNull())
     hard = solved.where(F.col("ra_start").isNull()).select(key, "n_sources", "min_decl", "max_decl")

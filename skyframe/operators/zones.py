@@ -96,11 +96,6 @@ def quadtree_paths(points: DataFrame, bounds: DataFrame, levels: int,
     return cur.select(*keep, "path")
 
 
-# Largest set of crowded cells joined by broadcast; beyond it the join shuffles
-# (adaptive execution then splits skewed cells).
-CROWDED_BROADCAST_LIMIT = 2_000_000
-
-
 def adaptive_quadtree(points: DataFrame, bounds: DataFrame, capacity: int,
                       max_depth: int, key: str = "sourceId",
                       keep: list[str] | None = None) -> DataFrame:
@@ -112,8 +107,8 @@ def adaptive_quadtree(points: DataFrame, bounds: DataFrame, capacity: int,
     most ``capacity`` detections are finished at that depth; the rest go one
     level down. The open set is checkpointed to the shared checkpoint folder
     each level, so the plan does not grow with depth and a lost executor
-    recomputes at most one level. The crowded-cell set holds at most
-    open points / capacity rows; it is broadcast only below a checked size.
+    recomputes at most one level. Spark chooses how to join the crowded cells
+    from their measured size.
 
     Returns ``keep`` columns, ``cell`` (labels along the path; '' for the
     root) and ``depth``.
@@ -131,8 +126,7 @@ def adaptive_quadtree(points: DataFrame, bounds: DataFrame, capacity: int,
                          .select("_cell", F.lit(True).alias("_split"))
                          .checkpoint(eager=True))
         n_crowded = crowded.count()
-        side = F.broadcast(crowded) if n_crowded <= CROWDED_BROADCAST_LIMIT else crowded
-        tagged = open_pts.withColumn("_cell", prefix).join(side, "_cell", "left")
+        tagged = open_pts.withColumn("_cell", prefix).join(crowded, "_cell", "left")
         finished.append(tagged.where(F.col("_split").isNull())
                               .select(*keep, F.col("_cell").alias("cell"),
                                       F.lit(depth).alias("depth")))

@@ -45,7 +45,7 @@ def object_features(spark: SparkSession, folder: str) -> DataFrame:
         cols.append(F.coalesce(F.when(~F.isnan(v), v), F.lit(0.0)).alias(c))
         cols.append(F.when(v.isNull() | F.isnan(v), 1.0).otherwise(0.0).alias(f"{c}_missing"))
     for c in ("muRa_PS", "muDecl_PS", "parallax_PS"):
-        cols.append(F.coalesce(F.abs(F.col(c)) / F.col(f"{c}_Sigma"), F.lit(0.0)).alias(f"{c}_snr"))
+        cols.append(F.coalesce(F.try_divide(F.abs(F.col(c)), F.col(f"{c}_Sigma")), F.lit(0.0)).alias(f"{c}_snr"))
     return j.select("objectId", "extendedness", *cols)
 
 

@@ -106,7 +106,7 @@ def consistent_links(links: DataFrame, tolerance: float) -> DataFrame:
 
 def link_tracks(dets: DataFrame, max_speed: float = 0.5, min_speed: float = 0.005,
                 max_gap_days: int = 8, tolerance: float = 0.01, min_points: int = 3,
-                min_epochs: int = 2, static_arcsec: float = 2.0) -> DataFrame:
+                min_epochs: int = 2, min_nights: int = 2, static_arcsec: float = 2.0) -> DataFrame:
     """``sourceId, trackId, n_detections, n_epochs, n_nights`` of detections linked into tracks."""
     movers = moving_candidates(dets, static_arcsec).checkpoint(eager=True)
     moving, same = candidate_links(movers, max_speed, min_speed, max_gap_days)
@@ -118,7 +118,8 @@ def link_tracks(dets: DataFrame, max_speed: float = 0.5, min_speed: float = 0.00
         F.count(F.lit(1)).alias("n_detections"),
         F.countDistinct("taiMidPoint").alias("n_epochs"),
         F.countDistinct(F.floor("taiMidPoint")).alias("n_nights"))
-    good = stats.where((F.col("n_detections") >= min_points) & (F.col("n_epochs") >= min_epochs))
+    good = stats.where((F.col("n_detections") >= min_points) & (F.col("n_epochs") >= min_epochs)
+                       & (F.col("n_nights") >= min_nights))
     return (members.join(good, "component")
             .select(F.col("id").alias("sourceId"), F.col("component").alias("trackId"),
                     "n_detections", "n_epochs", "n_nights"))

@@ -33,7 +33,9 @@ def arrival_batches(spark: SparkSession, df: DataFrame, unit: str = "month") ->
 
 
 def in_batch(df: DataFrame, start, unit: str) -> DataFrame:
-    return df.where(F.date_trunc(unit, F.col("loadedAt")) == F.lit(start))
+    """Rows that arrived in the period from ``start``, as a range that the Parquet scan can skip by."""
+    after = F.lit(start) + F.expr(f"INTERVAL 1 {unit}")
+    return df.where((F.col("loadedAt") >= F.lit(start)) & (F.col("loadedAt") < after))
 
 
 # --- current detections by merge ---------------------------------------------------
@@ -50,7 +52,7 @@ def source_reprocessing_upsert(spark: SparkSession, folder: str, unit: str = "mo
     target = new_output_dir(spark, "current-detections")
     for start in arrival_batches(spark, src, unit):
         merge_detections(spark, target, in_batch(src, start, unit), buckets)
-    return read_merged(spark, target).select(*UPSERT_COLUMNS)
+    return read_merged(spark, target, src.schema).select(*UPSERT_COLUMNS)
 
 
 SOURCE_REPROCESSING_UPSERT_SQL = f"WITH {CURRENT_SQL} SELECT {', '.join(UPSERT_COLUMNS)} FROM cur"
@@ -61,7 +63,7 @@ def object_catalog_upsert(spark: SparkSession, folder: str, buckets: int = 16) -
     objs = tables.objects(spark, folder)
     target = new_output_dir(spark, "objects")
     merge_keyed(spark, target, objs, "objectId", [F.col("objectId")], buckets)
-    return read_merged(spark, target).select("objectId", "iauId", "ra_PS", "decl_PS", "extendedness",
+    return read_merged(spark, target, objs.schema).select("objectId", "iauId", "ra_PS", "decl_PS", "extendedness",
                                              "rFlux_PS", "chunkId", "subChunkId")
 
 

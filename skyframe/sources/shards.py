@@ -25,8 +25,8 @@ from pyspark.sql import functions as F
 from skyframe.sources.ddl import Layout
 
 NULL_TOKEN = "NULL"
-_INTEGER = r"^[+-]?[0-9]+$"
-_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+_INTEGER = r"^[+-]?[0-9]+\z"
+_DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def cleaned(value: str = "value") -> SparkColumn:

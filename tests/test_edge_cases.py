@@ -126,3 +126,28 @@ def test_extents_round_trip_is_exact(spark, layout):
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, e.select(*ext.EXTENTS_COLUMNS).collect()))
     assert back.schema == csv_io.read_extents(spark, path).schema
     assert back.where(F.col("objectId") == 3).first()["min_ra"] == 1e-05
+
+
+def test_single_positions_have_no_width(spark):
+    from skyframe.operators.wrap import smallest_ra_arcs
+
+    points = spark.createDataFrame([(1, 0.1 + 0.2, 0.0), (2, 359.7, 0.0), (3, 359.9, 0.0), (3, 0.1, 0.0)], "objectId long, ra double, decl double")
+    width = {r["objectId"]: r["ra_width"] for r in smallest_ra_arcs(points).collect()}
+    assert width[1] == width[2] == 0.0 and abs(width[3] - 0.2) < 1e-9
+
+
+def test_ordered_scan_survives_unshared_shuffles(spark):
+    from skyframe.operators.ordered import ordered_scan
+
+    options = {"spark.sql.exchange.reuse": "false", "spark.sql.execution.rangeExchange.sampleSizePerPartition": "1"}
+    before = {k: spark.conf.get(k) for k in options}
+    for k, v in options.items():
+        spark.conf.set(k, v)
+    try:
+        rows = spark.range(0, 5000, 1, 16).selectExpr("if(id % 3 = 0, 1, id % 50) as k", "(id * 7919) % 5003 as v", "repeat('x', 20) as pad")
+        got = ordered_scan(rows, "k", ["v"], carry=["v"], partitions=32).select("k", "v", "seq").toPandas()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+    assert len(got) == 5000
+    assert (got.sort_values(["k", "v"]).groupby("k").cumcount() + 1 == got.sort_values(["k", "v"])["seq"]).all()
