@@ -20,8 +20,9 @@ def _sep_sql(ra1: str, d1: str, ra2: str, d2: str) -> str:
 def detection_offsets_from_object(spark: SparkSession, folder: str) -> DataFrame:
     """Great-circle distance (arcsec) of each associated detection from its catalogued object.
 
-    An equi-join on objectId: the catalog side holds one row per object, and
-    adaptive execution splits the detection side of a hot object.
+    An equi-join on objectId: the catalog side holds one row per object. A hot
+    object's detections meet in one task, since the catalog side is an aggregate
+    and such a join is not split.
     """
     g = current_good(spark, folder).select("sourceId", "objectId", "filterId", "taiMidPoint", "ra", "decl")
     objs = catalogued(spark, folder).select("objectId", "ra_PS", "decl_PS")

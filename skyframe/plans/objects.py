@@ -325,7 +325,7 @@ def flux_variability(detections: DataFrame, min_points: int = 2) -> DataFrame:
 
     Two passes joined on (objectId, filterId): the weighted mean first, then
     the residual sum, which is exact where a one-pass formula would cancel.
-    Adaptive execution splits a hot (object, filter) pair in the join.
+    A hot (object, filter) pair is joined by one task.
     """
     d = (detections.where(F.col("psfFlux").isNotNull() & (F.col("psfFluxSigma") > 0))
          .select("objectId", "filterId", "psfFlux", "psfFluxSigma"))
