@@ -19,6 +19,11 @@ def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def finite(c: Column | str) -> Column:
+    """True for a value that is neither NaN nor infinite; null for null."""
+    return F.abs(_c(c)) < F.lit(math.inf)
+
+
 def valid_position(ra: Column | str = "ra", decl: Column | str = "decl") -> Column:
     """True for finite coordinates with 0 <= ra < 360 and -90 <= decl <= 90.
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.sky import angular_separation, valid_position
 from skyframe.operators.groups import friends_of_friends, neighbor_counts
+from skyframe.operators.skew import join_spread
 from skyframe.operators.spatial import ARCSEC, pairs_within
 from skyframe.plans.common import CURRENT_SQL, GOOD_SQL, OBJECTS_SQL, VALID_SQL, catalogued, current, current_good
 from skyframe.session import work_dir
@@ -20,13 +21,12 @@ def _sep_sql(ra1: str, d1: str, ra2: str, d2: str) -> str:
 def detection_offsets_from_object(spark: SparkSession, folder: str) -> DataFrame:
     """Great-circle distance (arcsec) of each associated detection from its catalogued object.
 
-    An equi-join on objectId: the catalog side holds one row per object. A hot
-    object's detections meet in one task, since the catalog side is an aggregate
-    and such a join is not split.
+    The detections of each object are spread over several tasks, so a bright star
+    with a large part of all detections does not hold the join up.
     """
     g = current_good(spark, folder).select("sourceId", "objectId", "filterId", "taiMidPoint", "ra", "decl")
     objs = catalogued(spark, folder).select("objectId", "ra_PS", "decl_PS")
-    return (g.join(objs, "objectId")
+    return (join_spread(g, objs, ["objectId"], "sourceId")
             .select("sourceId", "objectId", "filterId", "taiMidPoint",
                     (angular_separation("ra", "decl", "ra_PS", "decl_PS") * 3600.0).alias("sep_arcsec")))
 

@@ -1,8 +1,8 @@
 """Exposure summaries, calibration offsets, photometry and signal-to-noise percentiles.
 
-Exact medians and percentiles use :func:`skyframe.operators.ordered.exact_quantiles`,
-which ranks values with a balanced distributed scan instead of gathering each
-group's values on one task (a filter holds a sixth of all detections).
+An exposure is one image, whose detections fit in a task, so its medians are plain
+aggregates. A filter holds a sixth of all detections: its exact percentiles use
+:func:`skyframe.operators.ordered.exact_quantiles`, a balanced distributed scan.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from skyframe.functions.sky import flux_to_ab_mag, valid_position, wrapped_delta
 from skyframe.operators.ordered import exact_quantiles
+from skyframe.operators.skew import join_spread
 from skyframe.plans.common import CURRENT_SQL, OBJECTS_SQL, VALID_SQL, catalogued, current
 from skyframe.sources import tables
 
@@ -19,28 +20,13 @@ from skyframe.sources import tables
 BANDS = ["u", "g", "r", "i", "z", "y"]
 
 
-def _median_ranks() -> dict:
-    return {"lo": F.floor((F.col("n") + 1) / 2), "hi": F.ceil((F.col("n") + 1) / 2)}
-
-
-def exact_median(df: DataFrame, key: str, value: str, name: str) -> DataFrame:
-    """Per key: n and the median of value (mean of the two middle values for even n)."""
-    q = exact_quantiles(df, key, value, _median_ranks())
-    return q.select(key, "n", ((F.col("lo") + F.col("hi")) / 2.0).alias(name))
-
-
 def exposure_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Per exposure: filter, time, detections, associated detections, median and max snr."""
     d = current(spark, folder).where(F.col("scienceCcdExposureId").isNotNull())
-    base = d.groupBy("scienceCcdExposureId").agg(
+    return d.groupBy("scienceCcdExposureId").agg(
         F.min("filterId").alias("filterId"), F.min("taiMidPoint").alias("taiMidPoint"),
         F.count(F.lit(1)).alias("n_sources"), F.count("objectId").alias("n_associated"),
-        F.max("snr").alias("max_snr"))
-    med = exact_median(d.select("scienceCcdExposureId", "snr"), "scienceCcdExposureId", "snr",
-                       "median_snr")
-    return (base.join(med.drop("n"), "scienceCcdExposureId", "left")
-            .select("scienceCcdExposureId", "filterId", "taiMidPoint", "n_sources", "n_associated",
-                    "median_snr", "max_snr"))
+        F.median("snr").alias("median_snr"), F.max("snr").alias("max_snr"))
 
 
 EXPOSURE_SUMMARY_SQL = f"""WITH {CURRENT_SQL}
@@ -65,8 +51,8 @@ def star_detections(spark: SparkSession, folder: str) -> DataFrame:
              .select("objectId", F.col("ra_PS"), F.col("decl_PS"),
                      *[f"{b}Flux_PS" for b in BANDS]))
     d = (current(spark, folder).where(F.col("scienceCcdExposureId").isNotNull())
-         .select("scienceCcdExposureId", "objectId", "filterId", "psfFlux", "ra", "decl"))
-    return d.join(stars, "objectId")
+         .select("sourceId", "scienceCcdExposureId", "objectId", "filterId", "psfFlux", "ra", "decl"))
+    return join_spread(d, stars, ["objectId"], "sourceId")
 
 
 def exposure_zero_points(spark: SparkSession, folder: str, min_stars: int = 3) -> DataFrame:
@@ -75,10 +61,9 @@ def exposure_zero_points(spark: SparkSession, folder: str, min_stars: int = 3) -
     cat_flux = _catalog_flux(F.col("filterId"))
     r = (s.where((F.col("psfFlux") > 0) & (cat_flux > 0))
          .select("scienceCcdExposureId", (F.col("psfFlux") / cat_flux).alias("r")))
-    med = exact_median(r, "scienceCcdExposureId", "r", "median_r")
-    return (med.where(F.col("n") >= min_stars)
-            .select("scienceCcdExposureId", F.col("n").alias("n_stars"),
-                    (F.lit(-2.5) * F.log10("median_r")).alias("zero_point")))
+    return (r.groupBy("scienceCcdExposureId")
+            .agg(F.count("r").alias("n_stars"), (F.lit(-2.5) * F.log10(F.median("r"))).alias("zero_point"))
+            .where(F.col("n_stars") >= min_stars))
 
 
 EXPOSURE_ZERO_POINTS_SQL = f"""WITH {CURRENT_SQL}, {OBJECTS_SQL},
@@ -99,13 +84,10 @@ def exposure_astrometric_offsets(spark: SparkSession, folder: str, min_stars: in
     d = s.select("scienceCcdExposureId",
                  (wrapped_delta("ra", "ra_PS") * F.cos(F.radians("decl_PS")) * 3600.0).alias("d_ra"),
                  ((F.col("decl") - F.col("decl_PS")) * 3600.0).alias("d_decl"))
-    m_ra = exact_median(d.select("scienceCcdExposureId", "d_ra"), "scienceCcdExposureId", "d_ra",
-                        "median_d_ra")
-    m_decl = exact_median(d.select("scienceCcdExposureId", "d_decl"), "scienceCcdExposureId",
-                          "d_decl", "median_d_decl")
-    return (m_ra.where(F.col("n") >= min_stars).join(m_decl.drop("n"), "scienceCcdExposureId")
-            .select("scienceCcdExposureId", F.col("n").alias("n_stars"), "median_d_ra",
-                    "median_d_decl"))
+    return (d.groupBy("scienceCcdExposureId")
+            .agg(F.count("d_ra").alias("n_stars"), F.median("d_ra").alias("median_d_ra"),
+                 F.median("d_decl").alias("median_d_decl"))
+            .where(F.col("n_stars") >= min_stars))
 
 
 EXPOSURE_ASTROMETRIC_OFFSETS_SQL = f"""WITH {CURRENT_SQL}, {OBJECTS_SQL},
@@ -129,10 +111,9 @@ def snr_percentiles_by_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Exact nearest-rank p10, p50 and p90 of snr per filter, with n and the maximum."""
     d = _with_filter_names(spark, folder, current(spark, folder).select("filterId", "snr"))
     ranks = {"p10": F.ceil(F.col("n") * 0.1), "p50": F.ceil(F.col("n") * 0.5),
-             "p90": F.ceil(F.col("n") * 0.9)}
+             "p90": F.ceil(F.col("n") * 0.9), "max_snr": F.col("n")}
     q = exact_quantiles(d.select("filterName", "snr"), "filterName", "snr", ranks)
-    mx = d.groupBy("filterName").agg(F.max("snr").alias("max_snr"))
-    return q.join(mx, "filterName").select("filterName", "n", "p10", "p50", "p90", "max_snr")
+    return q.select("filterName", "n", "p10", "p50", "p90", "max_snr")
 
 
 SNR_PERCENTILES_BY_FILTER_SQL = f"""WITH {CURRENT_SQL},

@@ -27,7 +27,7 @@ night, never with a product of the tables.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyframe.functions.sky import angular_separation, valid_position, wrapped_delta
@@ -104,8 +104,8 @@ def consistent_links(links: DataFrame, tolerance: float) -> DataFrame:
     return first.unionByName(second).distinct()
 
 
-def link_tracks(dets: DataFrame, max_speed: float = 0.5, min_speed: float = 0.005,
-                max_gap_days: int = 8, tolerance: float = 0.01, min_points: int = 3,
+def link_tracks(dets: DataFrame, max_speed: float = 0.75, min_speed: float = 0.005,
+                max_gap_days: int = 10, tolerance: float = 0.003, min_points: int = 3,
                 min_epochs: int = 2, min_nights: int = 2, static_arcsec: float = 2.0) -> DataFrame:
     """``sourceId, trackId, n_detections, n_epochs, n_nights`` of detections linked into tracks."""
     movers = moving_candidates(dets, static_arcsec).checkpoint(eager=True)
@@ -128,3 +128,38 @@ def link_tracks(dets: DataFrame, max_speed: float = 0.5, min_speed: float = 0.00
 def moving_object_linking(spark: SparkSession, folder: str) -> DataFrame:
     """Tracks of unassociated detections moving consistently across nights."""
     return link_tracks(unassociated(spark, folder))
+
+
+def track_quality(tracks: DataFrame, dets: DataFrame) -> DataFrame:
+    """Per track, its straight-line fit on the sky and its agreement with catalogued tracks.
+
+    ``tracks`` has ``sourceId, trackId``; ``dets`` has ``sourceId, taiMidPoint, ra, decl,
+    movingObjectId``. Offsets are taken from the track's first detection, in degrees, and
+    fitted by least squares against time. ``rms_arcsec`` is the root mean square distance
+    from the fit, and ``purity`` the share of detections that carry the track's commonest
+    movingObjectId. A track is a few detections, so it is fitted by one task.
+    """
+    track = Window.partitionBy("trackId")
+    d = dets.join(tracks.select("sourceId", "trackId"), "sourceId")
+    d = d.withColumn("first", F.min(F.struct("taiMidPoint", "sourceId", "ra", "decl")).over(track))
+    d = d.select("trackId", "sourceId", "movingObjectId",
+                 (F.col("taiMidPoint") - F.col("first.taiMidPoint")).alias("t"),
+                 (wrapped_delta("ra", "first.ra") * F.cos(F.radians("first.decl"))).alias("x"),
+                 (F.col("decl") - F.col("first.decl")).alias("y"))
+    d = d.select("*", F.regr_slope("x", "t").over(track).alias("mu_ra"), F.regr_slope("y", "t").over(track).alias("mu_decl"),
+                 *[(F.col(c) - F.avg(c).over(track)).alias(f"d{c}") for c in "txy"],
+                 F.when(F.col("movingObjectId").isNotNull(),
+                        F.count(F.lit(1)).over(Window.partitionBy("trackId", "movingObjectId"))).alias("alike"))
+    off_x, off_y = F.col("dx") - F.col("mu_ra") * F.col("dt"), F.col("dy") - F.col("mu_decl") * F.col("dt")
+    return d.groupBy("trackId").agg(
+        F.sort_array(F.collect_list("sourceId")).alias("source_ids"),
+        F.first("mu_ra").alias("mu_ra"), F.first("mu_decl").alias("mu_decl"),
+        (F.sqrt(F.avg(off_x * off_x + off_y * off_y)) / ARCSEC).alias("rms_arcsec"),
+        (F.coalesce(F.max("alike"), F.lit(0)) / F.count(F.lit(1))).alias("purity"))
+
+
+def moving_object_tracklet_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Fitted velocity, scatter and purity of every linked track, for tuning the linking parameters."""
+    dets = (current(spark, folder).where(F.col("objectId").isNull() & valid_position("ra", "decl"))
+            .select("sourceId", "taiMidPoint", "ra", "decl", "movingObjectId"))
+    return track_quality(moving_object_linking(spark, folder), dets).drop("trackId")

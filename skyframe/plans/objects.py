@@ -15,6 +15,7 @@ from skyframe.functions.sky import (MAS_PER_DEG, angular_separation, unit_vector
                                     wrapped_delta)
 from skyframe.operators.extents import top_ranked
 from skyframe.operators.ordered import ordered_scan
+from skyframe.operators.skew import join_spread
 from skyframe.plans.common import (CURRENT_SQL, GOOD_SQL, OBJECTS_SQL, VALID_SQL, catalogued,
                                    current, current_good, current_matched)
 from skyframe.sources import tables
@@ -180,7 +181,7 @@ WHERE objectId IS NOT NULL AND objectId NOT IN (SELECT objectId FROM catalog_obj
 
 def objects_without_detections(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogued objects that no current detection refers to."""
-    used = current(spark, folder).where(F.col("objectId").isNotNull()).select("objectId")
+    used = current(spark, folder).where(F.col("objectId").isNotNull()).select("objectId").distinct()
     return (catalogued(spark, folder).select("objectId", "ra_PS", "decl_PS", "extendedness")
             .join(used, "objectId", "left_anti"))
 
@@ -255,8 +256,8 @@ def object_proper_motion_fit(spark: SparkSession, folder: str, epoch_mjd: float
         F.count(F.lit(1)).alias("n"), F.min("taiMidPoint").alias("_t0"),
         F.max("taiMidPoint").alias("_t1"))
     ref = ref.where((F.col("n") >= min_points) & (F.col("_t1") - F.col("_t0") >= min_span_days))
-    j = g.join(ref.select("objectId", "n", F.col("_ref.ra").alias("ra0"),
-                          F.col("_ref.decl").alias("decl0")), "objectId")
+    j = join_spread(g, ref.select("objectId", "n", F.col("_ref.ra").alias("ra0"),
+                                  F.col("_ref.decl").alias("decl0")), ["objectId"], "sourceId")
     t = (F.col("taiMidPoint") - F.lit(epoch_mjd)) / F.lit(365.25)
     xx = wrapped_delta("ra", "ra0") * F.cos(F.radians("decl0")) * F.lit(MAS_PER_DEG)
     yy = (F.col("decl") - F.col("decl0")) * F.lit(MAS_PER_DEG)
@@ -325,16 +326,16 @@ def flux_variability(detections: DataFrame, min_points: int = 2) -> DataFrame:
 
     Two passes joined on (objectId, filterId): the weighted mean first, then
     the residual sum, which is exact where a one-pass formula would cancel.
-    A hot (object, filter) pair is joined by one task.
+    The join spreads the detections of each pair over several tasks.
     """
     d = (detections.where(F.col("psfFlux").isNotNull() & (F.col("psfFluxSigma") > 0))
-         .select("objectId", "filterId", "psfFlux", "psfFluxSigma"))
+         .select("sourceId", "objectId", "filterId", "psfFlux", "psfFluxSigma"))
     w = F.lit(1.0) / (F.col("psfFluxSigma") * F.col("psfFluxSigma"))
     means = (d.groupBy("objectId", "filterId")
              .agg(F.count(F.lit(1)).alias("n"), (F.sum(F.col("psfFlux") * w) / F.sum(w)).alias("mean_flux"))
              .where(F.col("n") >= min_points))
     r = (F.col("psfFlux") - F.col("mean_flux")) / F.col("psfFluxSigma")
-    chi = (d.join(means, ["objectId", "filterId"])
+    chi = (join_spread(d, means, ["objectId", "filterId"], "sourceId")
            .groupBy("objectId", "filterId")
            .agg(F.first("n").alias("n"), F.first("mean_flux").alias("mean_flux"),
                 F.sum(r * r).alias("chi2")))

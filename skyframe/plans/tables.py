@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from skyframe.functions.sky import valid_position
 from skyframe.operators.extents import object_extents
-from skyframe.operators.merge import merge_keyed, read_merged, table_exists
+from skyframe.operators.merge import KeyedTable, stored_rows
 from skyframe.operators.versions import distinct_objects
 from skyframe.plans.common import CURRENT_SQL, GOOD_SQL, OBJECTS_SQL, VALID_SQL
 from skyframe.plans.extents import zone_labels
@@ -40,31 +41,30 @@ def in_batch(df: DataFrame, start, unit: str) -> DataFrame:
 
 # --- current detections by merge ---------------------------------------------------
 
-def merge_detections(spark: SparkSession, target: str, batch: DataFrame, buckets: int = 64) -> None:
-    """Merge detection versions: a higher procHistoryId replaces a lower one."""
-    merge_keyed(spark, target, batch, "sourceId", [F.col("procHistoryId").desc()], buckets)
+def current_detections_table(spark: SparkSession, path: str, schema: StructType | str) -> KeyedTable:
+    """Detections by sourceId: a higher procHistoryId replaces a lower one."""
+    return KeyedTable(spark, path, schema, "sourceId", (F.col("procHistoryId").desc(),))
 
 
-def source_reprocessing_upsert(spark: SparkSession, folder: str, unit: str = "month",
-                               buckets: int = 16) -> DataFrame:
+def source_reprocessing_upsert(spark: SparkSession, folder: str, unit: str = "month") -> DataFrame:
     """Apply all detections in arrival batches to a table holding each sourceId's current row."""
     src = tables.detections(spark, folder)
-    target = new_output_dir(spark, "current-detections")
+    table = current_detections_table(spark, new_output_dir(spark, "current-detections"), src.schema)
     for start in arrival_batches(spark, src, unit):
-        merge_detections(spark, target, in_batch(src, start, unit), buckets)
-    return read_merged(spark, target, src.schema).select(*UPSERT_COLUMNS)
+        table.merge(in_batch(src, start, unit))
+    return table.rows().select(*UPSERT_COLUMNS)
 
 
 SOURCE_REPROCESSING_UPSERT_SQL = f"WITH {CURRENT_SQL} SELECT {', '.join(UPSERT_COLUMNS)} FROM cur"
 
 
-def object_catalog_upsert(spark: SparkSession, folder: str, buckets: int = 16) -> DataFrame:
+def object_catalog_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge object deliveries into a table with one row per objectId (all columns written)."""
     objs = tables.objects(spark, folder)
-    target = new_output_dir(spark, "objects")
-    merge_keyed(spark, target, objs, "objectId", [F.col("objectId")], buckets)
-    return read_merged(spark, target, objs.schema).select("objectId", "iauId", "ra_PS", "decl_PS", "extendedness",
-                                             "rFlux_PS", "chunkId", "subChunkId")
+    table = KeyedTable(spark, new_output_dir(spark, "objects"), objs.schema, "objectId", (F.col("objectId"),))
+    table.merge(objs)
+    return table.rows().select("objectId", "iauId", "ra_PS", "decl_PS", "extendedness", "rFlux_PS",
+                               "chunkId", "subChunkId")
 
 
 OBJECT_CATALOG_UPSERT_SQL = f"""WITH {OBJECTS_SQL}
@@ -73,57 +73,56 @@ SELECT objectId, iauId, ra_PS, decl_PS, extendedness, rFlux_PS, chunkId, subChun
 
 # --- incremental extents ----------------------------------------------------------
 
-def fold_extents(spark: SparkSession, extents_path: str, seen_path: str, batch: DataFrame,
-                 batch_key: int, buckets: int = 64) -> None:
-    """Fold one batch of detection records into saved per-object extents, exactly once.
-
-    Records (distinct sourceId, procHistoryId) with an object and a valid
-    position that no earlier batch counted are first saved as this batch's
-    part of the seen table (overwriting any earlier attempt of the same
-    batch), then aggregated and combined with the saved extents of their
-    objects. Every extents row carries the key of the last batch folded into
-    it, so objects already folded by an earlier attempt are skipped: running a
-    batch again, whole or after a failure at any step, changes nothing.
-    Batches must be folded in increasing key order.
+COUNTED_SCHEMA = ("sourceId bigint, procHistoryId bigint, objectId bigint, ra double, decl double, "
+                  "day date")
+DAY_EXTENTS_SCHEMA = ("day date, objectId bigint, n_records bigint, max_source_id bigint, min_ra double, "
+                      "max_ra double, min_decl double, max_decl double")
+
+
+def fold_extents(spark: SparkSession, extents_path: str, counted_path: str, batch: DataFrame) -> None:
+    """Fold newly delivered detection records into saved per-object extents, each record once.
+
+    Extents are saved per object and day of arrival. Copies of a record share their
+    arrival time, so a batch is compared only with the counted records of its own
+    days, and only those days' extents are computed. A batch may hold one day, part of
+    a day or a backfill of many. Folding a batch again changes nothing.
     """
+    key = ["sourceId", "procHistoryId"]
     recs = (batch.where(F.col("objectId").isNotNull() & valid_position("ra", "decl"))
-            .select("sourceId", "procHistoryId", "objectId", "ra", "decl")
-            .dropDuplicates(["sourceId", "procHistoryId"]))
-    if table_exists(spark, seen_path):
-        earlier = (spark.read.parquet(seen_path).where(F.col("batch") != batch_key)
-                   .select("sourceId", "procHistoryId"))
-        recs = recs.join(earlier, ["sourceId", "procHistoryId"], "left_anti")
-    recs.write.mode("overwrite").parquet(f"{seen_path}/batch={batch_key}")
-    recs = spark.read.schema(recs.schema).parquet(f"{seen_path}/batch={batch_key}")
-    new_ext = object_extents(recs, count_name="n_records")
-    if table_exists(spark, extents_path):
-        saved = read_merged(spark, extents_path)
-        done = saved.where(F.col("_batch") >= batch_key).select("objectId")
-        new_ext = new_ext.join(done, "objectId", "left_anti")
-        old = saved.join(new_ext.select("objectId"), "objectId", "left_semi").drop("_batch")
-        new_ext = old.unionByName(new_ext).groupBy("objectId").agg(
-            F.sum("n_records").cast("bigint").alias("n_records"),
-            F.max("max_source_id").alias("max_source_id"),
+            .select(*key, "objectId", "ra", "decl", F.to_date("loadedAt").alias("day")).dropDuplicates(key))
+    first, last = recs.agg(F.min("day"), F.max("day")).first()
+    if first is None:
+        return
+    same_days = F.col("day").between(F.lit(first), F.lit(last))
+    counted = stored_rows(spark, counted_path, COUNTED_SCHEMA).where(same_days)
+    (recs.join(counted, key, "left_anti").select(*recs.columns).sortWithinPartitions("day")
+     .write.mode("append").parquet(counted_path))
+    counted = stored_rows(spark, counted_path, COUNTED_SCHEMA).where(same_days).dropDuplicates(key)
+    by_day = object_extents(counted.withColumn("_of", F.struct("day", "objectId")), key="_of", count_name="n_records")
+    by_day.select("_of.*", *by_day.columns[1:]).write.mode("append").parquet(extents_path)
+
+
+def folded_extents(spark: SparkSession, extents_path: str) -> DataFrame:
+    """Per-object extents over all days folded so far.
+
+    A day folded again has several rows per object. Its records only ever grow, so the
+    largest count and the widest bounds are those of the last fold.
+    """
+    def widest(rows: DataFrame, keys: list[str], count) -> DataFrame:
+        return rows.groupBy(*keys).agg(
+            count("n_records").cast("bigint").alias("n_records"), F.max("max_source_id").alias("max_source_id"),
             F.min("min_ra").alias("min_ra"), F.max("max_ra").alias("max_ra"),
             F.min("min_decl").alias("min_decl"), F.max("max_decl").alias("max_decl"))
-    merge_keyed(spark, extents_path, new_ext.withColumn("_batch", F.lit(batch_key).cast("bigint")),
-                "objectId", [F.col("_batch").desc()], buckets)
 
+    saved = stored_rows(spark, extents_path, DAY_EXTENTS_SCHEMA)
+    return widest(widest(saved, ["objectId", "day"], F.max), ["objectId"], F.sum)
 
-def incremental_object_extents(spark: SparkSession, folder: str, unit: str = "month",
-                               buckets: int = 16) -> DataFrame:
-    """Per-object extents built by folding arrival batches into a saved table."""
-    src = tables.detections(spark, folder)
+
+def incremental_object_extents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-object extents from a saved table to which each day of arrivals is added once."""
     extents_path = new_output_dir(spark, "incremental-extents")
-    seen_path = new_output_dir(spark, "incremental-seen")
-    for start in arrival_batches(spark, src, unit):
-        fold_extents(spark, extents_path, seen_path, in_batch(src, start, unit),
-                     int(start.timestamp()), buckets)
-    if not table_exists(spark, extents_path):
-        return spark.createDataFrame([], "objectId bigint, n_records bigint, max_source_id bigint, "
-                                         "min_ra double, max_ra double, min_decl double, max_decl double")
-    return read_merged(spark, extents_path).select(
-        "objectId", "n_records", "max_source_id", "min_ra", "max_ra", "min_decl", "max_decl")
+    fold_extents(spark, extents_path, new_output_dir(spark, "counted-records"), tables.detections(spark, folder))
+    return folded_extents(spark, extents_path)
 
 
 INCREMENTAL_OBJECT_EXTENTS_SQL = f"""WITH r AS (
@@ -137,10 +136,14 @@ FROM r GROUP BY objectId"""
 # --- partitioned writes -----------------------------------------------------------
 
 def object_chunk_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
-    """Write distinct objects into one folder per chunkId, read them back and count per chunk."""
+    """Write distinct objects into one folder per chunkId, read them back and count per chunk.
+
+    Rows are gathered by chunk before the write (a large chunk by several tasks), so
+    that tasks don't each write a small file to every chunk.
+    """
     objs = distinct_objects(tables.objects(spark, folder))
     path = new_output_dir(spark, "objects-by-chunk")
-    objs.write.mode("errorifexists").partitionBy("chunkId").parquet(path)
+    objs.hint("rebalance", "chunkId").write.mode("errorifexists").partitionBy("chunkId").parquet(path)
     back = spark.read.schema(objs.schema).parquet(path)
     return back.groupBy("chunkId").agg(F.countDistinct("objectId").alias("n_objects"),
                                        F.min("decl_PS").alias("min_decl_ps"),
@@ -158,8 +161,8 @@ def zone_partitioned_write(spark: SparkSession, folder: str) -> DataFrame:
     """Write zone-labelled detections into one folder per zone and read them back intact."""
     z = zone_labels(spark, folder, keep_position=True)
     path = new_output_dir(spark, "detections-by-zone")
-    z.select("sourceId", "objectId", "ra", "decl", "zone").write.mode("errorifexists") \
-        .partitionBy("zone").parquet(path)
+    (z.select("sourceId", "objectId", "ra", "decl", "zone").hint("rebalance", "zone")
+     .write.mode("errorifexists").partitionBy("zone").parquet(path))
     return spark.read.schema(ZONED_SCHEMA).parquet(path).select(
         "sourceId", "objectId", "ra", "decl", "zone")
 
