@@ -5,24 +5,27 @@
     python -m skyframe.cli object-extents SHARDS OUTPUT --ddl DDL [--id-order text]
     python -m skyframe.cli largest-mover EXTENTS
     python -m skyframe.cli quadrant-zones SHARDS OUTPUT --ddl DDL
+    python -m skyframe.cli shard-inventory SHARDS OUTPUT --ddl DDL
+    python -m skyframe.cli ingest SHARDS OUTPUT QUARANTINE --ddl DDL
 
 SHARDS is a folder (or glob) of headerless CSV text shards, plain or
 compressed, or a survey folder holding ``catalog_lines.parquet``. DDL is a
 ``CREATE TABLE`` text file, or a survey folder holding ``catalog_ddl.parquet``.
-Outputs are new folders of headerless CSV part files; an existing folder is
-an error. Set ``spark.checkpoint.dir`` through spark-submit for the jobs that
+Outputs are new folders of headerless CSV part files (of Parquet for ``ingest``);
+an existing folder is an error. Set ``spark.checkpoint.dir`` through spark-submit for the jobs that
 need scratch space.
 """
 
 from __future__ import annotations
 
 import argparse
-import os
 import sys
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyframe.operators.merge import table_exists
+from skyframe.plans import ingest
 from skyframe.plans import shards as jobs
 from skyframe.plans.text import substring_line_counts
 from skyframe.session import build_session
@@ -31,20 +34,21 @@ from skyframe.sources.ddl import Layout, layout_from_file, layout_from_table
 from skyframe.sources.shards import read_text_shards
 
 
-def _is_survey_folder(path: str, table: str) -> bool:
-    return os.path.exists(os.path.join(path, f"{table}.parquet"))
+def _is_survey_folder(spark: SparkSession, path: str, table: str) -> bool:
+    """Asked through Spark, so that it also holds for folders in cluster storage."""
+    return table_exists(spark, f"{path.rstrip('/')}/{table}.parquet")
 
 
 def load_layout(spark: SparkSession, ddl: str, catalog: str) -> Layout:
-    if _is_survey_folder(ddl, tables.DDL):
+    if _is_survey_folder(spark, ddl, tables.DDL):
         return layout_from_table(tables.ddl_lines(spark, ddl), catalog)
     return layout_from_file(spark, ddl, catalog)
 
 
-def load_lines(spark: SparkSession, path: str, catalog: str) -> DataFrame:
-    if _is_survey_folder(path, tables.RAW_LINES):
+def load_lines(spark: SparkSession, path: str, catalog: str, numbered: bool = False) -> DataFrame:
+    if _is_survey_folder(spark, path, tables.RAW_LINES):
         return tables.raw_lines(spark, path).where(F.col("catalog") == catalog)
-    return read_text_shards(spark, path, catalog)
+    return read_text_shards(spark, path, catalog, numbered)
 
 
 def _print_rows(df: DataFrame, out) -> None:
@@ -78,6 +82,15 @@ def run(argv: list[str], spark: SparkSession | None = None, out=None) -> int:
     p5.add_argument("shards")
     p5.add_argument("output")
     p5.add_argument("--ddl", required=True)
+    p6 = sub.add_parser("shard-inventory", help="lines of each shard by outcome of validation")
+    p6.add_argument("shards")
+    p6.add_argument("output")
+    p6.add_argument("--ddl", required=True)
+    p7 = sub.add_parser("ingest", help="load valid lines into a typed table and quarantine the others")
+    p7.add_argument("shards")
+    p7.add_argument("output")
+    p7.add_argument("quarantine")
+    p7.add_argument("--ddl", required=True)
     args = parser.parse_args(argv)
 
     spark = spark or build_session(app_name=f"skyframe-{args.job}")
@@ -92,7 +105,14 @@ def run(argv: list[str], spark: SparkSession | None = None, out=None) -> int:
               else f"{best['objectId']},{best['displacement']!r}", file=out)
         return 0
     layout = load_layout(spark, args.ddl, jobs.SOURCE)
+    if args.job == "ingest":
+        ingest.ingest_source_shards(load_lines(spark, args.shards, jobs.SOURCE, numbered=True), layout,
+                                    args.output, args.quarantine)
+        return 0
     lines = load_lines(spark, args.shards, jobs.SOURCE)
+    if args.job == "shard-inventory":
+        csv_io.write_csv(ingest.inventory(lines, {jobs.SOURCE: layout}), args.output)
+        return 0
     _report_skipped(lines, layout, out)
     if args.job == "detections-per-object":
         counts = jobs.count_by_object(lines, layout)

@@ -30,26 +30,20 @@ def inventory(lines: DataFrame, layout_by_catalog: dict[str, Layout]) -> DataFra
 
     Lines of a catalog without a layout are never valid. Repeats are counted
     as non-blank lines minus distinct non-blank texts of the shard (each text
-    seen k times has k - 1 later repeats), which needs no ordering.
+    seen k times has k - 1 later repeats), which needs no ordering and shuffles
+    only digests of the texts.
     """
-    parts = []
-    known = list(layout_by_catalog)
+    valid = F.lit(False)
     for cat, layout in layout_by_catalog.items():
-        parsed = shards.with_fields(lines.where(F.col("catalog") == cat))
-        parts.append(parsed.select("shard", "catalog", shards.is_blank().alias("blank"),
-                                   F.coalesce(shards.all_fields_ok(layout), F.lit(False)).alias("valid")))
-    other = lines.where(~F.col("catalog").isin(known) if known else F.lit(True))
-    parts.append(other.select("shard", "catalog", shards.is_blank().alias("blank"),
-                              F.lit(False).alias("valid")))
-    flags = parts[0]
-    for p in parts[1:]:
-        flags = flags.unionByName(p)
+        valid = F.when(F.col("catalog") == cat, shards.all_fields_ok(layout)).otherwise(valid)
+    flags = shards.with_fields(lines).select("shard", "catalog", shards.is_blank().alias("blank"),
+                                             F.coalesce(valid, F.lit(False)).alias("valid"))
     counts = flags.groupBy("shard", "catalog").agg(
         F.count(F.lit(1)).alias("n_lines"),
         F.count_if("blank").alias("n_blank"),
         F.count_if(F.col("valid") & ~F.col("blank")).alias("n_valid"))
     texts = (lines.where(~shards.is_blank())
-             .groupBy("shard", shards.cleaned().alias("text")).count()
+             .groupBy("shard", F.sha2(shards.cleaned(), 256).alias("digest")).count()
              .groupBy("shard").agg(F.sum(F.col("count") - 1).alias("n_repeated")))
     return (counts.join(texts, "shard", "left")
             .select("shard", "catalog", "n_lines", "n_blank", "n_valid",
@@ -180,13 +174,12 @@ def load_source_lines(lines: DataFrame, layout: Layout) -> tuple[DataFrame, Data
 def ingest_source_shards(lines: DataFrame, layout: Layout, target: str, quarantine: str) -> None:
     """Write loaded rows and quarantined lines as Parquet tables.
 
-    Both outputs are a deterministic function of the shards, and each is
-    written whole with overwrite, so re-running on the same shards leaves both
-    tables unchanged (and a failed run leaves no partial table once rerun).
+    Both outputs are a deterministic function of the shards. Both folders must be new:
+    nothing that exists is replaced, and a failed run is repeated into other folders.
     """
     loaded, quarantined = load_source_lines(lines, layout)
-    loaded.write.mode("overwrite").parquet(target)
-    quarantined.write.mode("overwrite").parquet(quarantine)
+    loaded.write.parquet(target)
+    quarantined.write.parquet(quarantine)
 
 
 def source_shard_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -26,6 +26,7 @@ from skyframe.sources.ddl import Layout, layout_from_table
 
 SOURCE = "Source"
 OBJECT = "Object"
+USED_FIELDS = ["sourceId", "objectId", "ra", "decl"]
 
 
 # --- inputs -----------------------------------------------------------------
@@ -39,7 +40,7 @@ def catalog_inputs(spark: SparkSession, folder: str, catalog: str) -> tuple[Data
 
 def usable_source_rows(lines: DataFrame, layout: Layout) -> DataFrame:
     """sourceId, objectId, ra, decl of the usable Source lines (repeats kept)."""
-    parsed = shards.with_fields(lines)
+    parsed = shards.with_fields(lines, layout, USED_FIELDS)
     sid = shards.typed_field(layout, "sourceId")
     oid_ok = shards.field_ok(layout, "objectId", required=False)
     ra = shards.typed_field(layout, "ra")
@@ -52,7 +53,7 @@ def usable_source_rows(lines: DataFrame, layout: Layout) -> DataFrame:
 
 def skipped_line_count(lines: DataFrame, layout: Layout) -> DataFrame:
     """One row: n_lines and n_skipped (lines that are not usable)."""
-    parsed = shards.with_fields(lines)
+    parsed = shards.with_fields(lines, layout, USED_FIELDS)
     usable = (shards.width_ok(layout) & shards.typed_field(layout, "sourceId").isNotNull()
               & shards.field_ok(layout, "objectId", required=False)
               & shards.typed_field(layout, "ra").isNotNull()

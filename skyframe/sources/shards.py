@@ -19,7 +19,7 @@ files.
 from __future__ import annotations
 
 from pyspark.sql import Column as SparkColumn
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyframe.sources.ddl import Layout
@@ -40,15 +40,23 @@ def is_blank(value: str = "value") -> SparkColumn:
     return F.trim(cleaned(value)) == ""
 
 
-def with_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``_fields``: the trimmed comma-separated fields of the cleaned line.
+def with_fields(lines: DataFrame, layout: Layout | None = None, names: list[str] | None = None,
+                value: str = "value") -> DataFrame:
+    """Add ``_fields``, the trimmed comma-separated fields of the cleaned line, and their number, ``_width``.
 
+    Given a layout and names, the line is split only as far as the last named field;
+    its width comes from counting commas.
     The array is produced by a one-element ``explode`` so that it is computed
     once per line: the optimizer cannot push filters on ``_fields`` below a
     generator, and would otherwise inline the split into every field check.
     """
-    fields = F.transform(F.split(cleaned(value), ",", -1), lambda x: F.trim(x))
-    return lines.select("*", F.explode(F.array(fields)).alias("_fields"))
+    width = F.length(cleaned(value)) - F.length(F.replace(cleaned(value), F.lit(","), F.lit(""))) + 1
+    fields = F.split(cleaned(value), ",", -1)
+    if names:
+        needed = max(layout.position(name) for name in names) + 1
+        fields = F.slice(F.split(cleaned(value), ",", needed + 1), 1, needed)
+    trimmed = F.transform(fields, lambda x: F.trim(x))
+    return lines.select("*", width.alias("_width"), F.explode(F.array(trimmed)).alias("_fields"))
 
 
 def _raw(i: int) -> SparkColumn:
@@ -83,7 +91,7 @@ def field_ok(layout: Layout, name: str, required: bool | None = None) -> SparkCo
 
 
 def width_ok(layout: Layout) -> SparkColumn:
-    return F.size("_fields") == len(layout.columns)
+    return F.col("_width") == len(layout.columns)
 
 
 _CODES = {"bigint": "L", "int": "I", "double": "D", "string": "S"}
@@ -125,7 +133,7 @@ def first_problem(layout: Layout, enforce_not_null: bool = True) -> SparkColumn:
     bad_name = F.get(names, (pos - 1).cast("int"))
     bad_raw = F.get(F.col("_fields"), (pos - 1).cast("int"))
     return (F.when(~width_ok(layout), F.concat(F.lit(f"expected {n} fields, found "),
-                                               F.size("_fields").cast("string")))
+                                               F.col("_width").cast("string")))
              .when(pos > 0, F.concat(F.when(bad_raw == NULL_TOKEN, F.lit("null "))
                                       .otherwise(F.lit("bad ")), bad_name)))
 
@@ -135,14 +143,24 @@ def typed_columns(layout: Layout, names: list[str] | None = None) -> list[SparkC
     return [typed_field(layout, n).alias(n) for n in (names or layout.names)]
 
 
-def read_text_shards(spark: SparkSession, path: str, catalog: str) -> DataFrame:
+def read_text_shards(spark: SparkSession, path: str, catalog: str, numbered: bool = False) -> DataFrame:
     """A folder (or glob) of text shards, plain or compressed, as catalog lines.
 
-    ``shard`` is the file each line came from. Text files carry no line
-    numbers, so ``line_no`` is null; the per-object jobs do not use it.
+    ``shard`` is the file each line came from. If ``numbered``,
+    ``line_no`` counts its lines from 1, which costs a shuffle; otherwise it is null. A
+    large plain file is read in several blocks; each is numbered on its own and moved by
+    the lines of the blocks before it.
     """
-    return (spark.read.option("recursiveFileLookup", "true").text(path)
-            .select(F.lit(catalog).alias("catalog"),
-                    F.col("_metadata.file_path").alias("shard"),
-                    F.lit(None).cast("bigint").alias("line_no"),
-                    F.col("value")))
+    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
+             .select("value", F.col("_metadata.file_path").alias("shard"),
+                     F.col("_metadata.file_block_start").alias("_block"),
+                     F.monotonically_increasing_id().alias("_order")))
+    if not numbered:
+        return lines.select(F.lit(catalog).alias("catalog"), "shard", F.lit(None).cast("bigint").alias("line_no"), "value")
+    earlier = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (lines.groupBy("shard", "_block").count()
+              .select("shard", "_block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before")))
+    within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_order"))
+    return (lines.withColumn("_within", within).join(blocks, ["shard", "_block"])
+            .select(F.lit(catalog).alias("catalog"), "shard",
+                    (F.col("_before") + F.col("_within")).alias("line_no"), "value"))

@@ -10,9 +10,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from skyframe import cli
+from skyframe.plans import ingest
 from skyframe.plans import shards as jobs
 from skyframe.session import new_output_dir
 from skyframe.sources import csv_io, tables
+from skyframe.sources.shards import read_text_shards
 from tests.compare import assert_same
 
 
@@ -84,3 +86,35 @@ def test_line_counts(spark, sf_small, tmp_path):
     r = simple.agg(F.count_if(F.col("value").contains("a")), F.count_if(F.col("value").contains("b"))).first()
     assert log.getvalue().strip() == f"lines with a: {r[0]}, lines with b: {r[1]}"
     assert os.path.isdir(str(tmp_path / "notes"))
+
+
+def test_inventory_and_ingest_of_text_shards(spark, sf_small, delivered):
+    shards_dir, ddl = delivered
+    counts, loaded, bad = (new_output_dir(spark, n) for n in ("inventory", "loaded", "quarantine"))
+    cli.run(["shard-inventory", shards_dir, counts, "--ddl", ddl], spark, io.StringIO())
+    names = ["n_lines", "n_blank", "n_valid", "n_invalid", "n_repeated"]
+    got = csv_io.read_csv(spark, counts, "shard string, catalog string, " + ", ".join(f"{n} long" for n in names))
+    want = ingest.shard_inventory(spark, sf_small).where("catalog = 'Source'")
+    assert sorted(map(tuple, got.select(*names).collect())) == sorted(map(tuple, want.select(*names).collect()))
+    cli.run(["ingest", shards_dir, loaded, bad, "--ddl", ddl], spark, io.StringIO())
+    columns = [c for c in ingest.INGEST_COLUMNS if c != "shard"]
+    assert_same(spark.read.parquet(loaded).select(*columns),
+                ingest.source_shard_ingest(spark, sf_small).select(*columns).toPandas(), rel=0.0)
+    assert spark.read.parquet(bad).count() == ingest.source_shard_quarantine(spark, sf_small).count()
+
+
+def test_lines_are_numbered_across_the_blocks_of_a_file(spark, tmp_path):
+    (tmp_path / "shard.csv").write_text("".join(f"{i}\n" for i in range(1, 5001)))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4k")
+    try:
+        lines = read_text_shards(spark, str(tmp_path), "Source", numbered=True)
+        assert lines.where("line_no = CAST(value AS BIGINT)").count() == lines.count() == 5000
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_survey_folder_given_as_uri(spark, sf_small):
+    log = io.StringIO()
+    cli.run(["detections-per-object", f"file:{sf_small}", "--ddl", f"file:{sf_small}"], spark, log)
+    assert len(log.getvalue().splitlines()) == 1 + jobs.detections_per_object(spark, sf_small).count()
