@@ -7,12 +7,15 @@
     python -m skyframe.cli quadrant-zones SHARDS OUTPUT --ddl DDL
     python -m skyframe.cli shard-inventory SHARDS OUTPUT --ddl DDL
     python -m skyframe.cli ingest SHARDS OUTPUT QUARANTINE --ddl DDL
+    python -m skyframe.cli load-new DELIVERIES STORE --ddl DDL
 
 SHARDS is a folder (or glob) of headerless CSV text shards, plain or
 compressed, or a survey folder holding ``catalog_lines.parquet``. DDL is a
 ``CREATE TABLE`` text file, or a survey folder holding ``catalog_ddl.parquet``.
 Outputs are new folders of headerless CSV part files (of Parquet for ``ingest``);
-an existing folder is an error. Set ``spark.checkpoint.dir`` through spark-submit for the jobs that
+an existing folder is an error. ``load-new`` adds the text shards that have come to
+the folder DELIVERIES since its last run to the tables in STORE, and prints what each
+loaded shard added. Set ``spark.checkpoint.dir`` through spark-submit for the jobs that
 need scratch space.
 """
 
@@ -32,6 +35,7 @@ from skyframe.session import build_session
 from skyframe.sources import csv_io, tables
 from skyframe.sources.ddl import Layout, layout_from_file, layout_from_table
 from skyframe.sources.shards import read_text_shards
+from skyframe.streaming.shards import load_log, load_new_shards
 
 
 def _is_survey_folder(spark: SparkSession, path: str, table: str) -> bool:
@@ -91,6 +95,10 @@ def run(argv: list[str], spark: SparkSession | None = None, out=None) -> int:
     p7.add_argument("output")
     p7.add_argument("quarantine")
     p7.add_argument("--ddl", required=True)
+    p8 = sub.add_parser("load-new", help="load the shards that no earlier run has loaded")
+    p8.add_argument("deliveries")
+    p8.add_argument("store")
+    p8.add_argument("--ddl", required=True)
     args = parser.parse_args(argv)
 
     spark = spark or build_session(app_name=f"skyframe-{args.job}")
@@ -109,6 +117,10 @@ def run(argv: list[str], spark: SparkSession | None = None, out=None) -> int:
         ingest.ingest_source_shards(load_lines(spark, args.shards, jobs.SOURCE, numbered=True), layout,
                                     args.output, args.quarantine)
         return 0
+    if args.job == "load-new":
+        load_new_shards(spark, args.deliveries, args.store, layout)
+        _print_rows(load_log(spark, args.store, layout).orderBy("shard"), out)
+        return 0
     lines = load_lines(spark, args.shards, jobs.SOURCE)
     if args.job == "shard-inventory":
         csv_io.write_csv(ingest.inventory(lines, {jobs.SOURCE: layout}), args.output)

@@ -146,29 +146,40 @@ INGEST_COLUMNS = ["sourceId", "objectId", "filterId", "procHistoryId", "ra", "de
                   "taiMidPoint", "snr", "shard", "line_no", "n_copies"]
 
 
+def check_source_lines(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Non-blank Source lines with their fields and ``_ok``: fully valid, NOT NULL enforced, ra and decl finite."""
+    ok = shards.all_fields_ok(layout) & shards.typed_field(layout, "ra").isNotNull() \
+        & shards.typed_field(layout, "decl").isNotNull()
+    return (shards.with_fields(lines).where(~shards.is_blank())
+            .withColumn("_ok", F.coalesce(ok, F.lit(False))))
+
+
+def typed_lines(checked: DataFrame, layout: Layout) -> DataFrame:
+    """The valid ones of checked lines: all declared columns, ``shard`` and ``line_no``."""
+    return checked.where("_ok").select(*shards.typed_columns(layout), "shard", "line_no")
+
+
+def refused_lines(checked: DataFrame, layout: Layout) -> DataFrame:
+    """The other ones of checked lines: ``shard``, ``line_no``, the line and a reason."""
+    return (checked.where(~F.col("_ok"))
+            .select("shard", "line_no", F.col("value").alias("line"),
+                    F.coalesce(shards.first_problem(layout), F.lit("unusable")).alias("reason")))
+
+
 def load_source_lines(lines: DataFrame, layout: Layout) -> tuple[DataFrame, DataFrame]:
     """Split Source lines into loaded rows and quarantined lines.
 
-    Loaded: one row per distinct sourceId among fully valid lines (NOT NULL
-    enforced, ra and decl finite), taken from its smallest (shard, line_no),
-    with all declared columns, ``shard``, ``line_no`` and ``n_copies``.
-    Quarantined: every other non-blank line with shard, line_no, the line and
-    a reason. Blank lines are neither.
+    Loaded: one row per distinct sourceId among valid lines, taken from its smallest
+    (shard, line_no), with all declared columns, ``shard``, ``line_no`` and ``n_copies``.
+    Quarantined: every other non-blank line with a reason. Blank lines are neither.
     """
-    parsed = shards.with_fields(lines).where(~shards.is_blank())
-    ok = shards.all_fields_ok(layout) & shards.typed_field(layout, "ra").isNotNull() \
-        & shards.typed_field(layout, "decl").isNotNull()
-    checked = parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
-    valid = checked.where("_ok").select(*shards.typed_columns(layout), "shard", "line_no")
+    checked = check_source_lines(lines, layout)
     w = Window.partitionBy("sourceId")
     first = Window.partitionBy("sourceId").orderBy("shard", "line_no")
-    loaded = (valid.withColumn("n_copies", F.count(F.lit(1)).over(w))
+    loaded = (typed_lines(checked, layout).withColumn("n_copies", F.count(F.lit(1)).over(w))
               .withColumn("_rank", F.row_number().over(first))
               .where(F.col("_rank") == 1).drop("_rank"))
-    quarantined = (checked.where(~F.col("_ok"))
-                   .select("shard", "line_no", F.col("value").alias("line"),
-                           F.coalesce(shards.first_problem(layout), F.lit("unusable")).alias("reason")))
-    return loaded, quarantined
+    return loaded, refused_lines(checked, layout)
 
 
 def ingest_source_shards(lines: DataFrame, layout: Layout, target: str, quarantine: str) -> None:
@@ -197,7 +208,7 @@ def source_shard_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     return load_source_lines(lines, layouts(spark, folder)[SOURCE])[1]
 
 
-SOURCE_SHARD_INGEST_SQL = "WITH " + DDL_COLUMNS_SQL + """,
+VALID_SOURCE_LINES_SQL = "WITH " + DDL_COLUMNS_SQL + """,
 ok AS (SELECT f.shard, f.line_no,
               TRY_CAST(f.a[1] AS BIGINT) AS sourceId,
               TRY_CAST(CASE WHEN f.a[4] = 'NULL' THEN NULL ELSE f.a[4] END AS BIGINT) AS objectId,
@@ -205,7 +216,9 @@ ok AS (SELECT f.shard, f.line_no,
               TRY_CAST(f.a[7] AS DOUBLE) AS ra, TRY_CAST(f.a[10] AS DOUBLE) AS decl,
               TRY_CAST(f.a[36] AS DOUBLE) AS taiMidPoint, TRY_CAST(f.a[77] AS DOUBLE) AS snr
        FROM lv JOIN f USING (catalog, shard, line_no)
-       WHERE lv.catalog = 'Source' AND lv.valid AND f.a[7] <> 'NULL' AND f.a[10] <> 'NULL')
+       WHERE lv.catalog = 'Source' AND lv.valid AND f.a[7] <> 'NULL' AND f.a[10] <> 'NULL')"""
+
+SOURCE_SHARD_INGEST_SQL = VALID_SOURCE_LINES_SQL + """
 SELECT sourceId, objectId, filterId, procHistoryId, ra, decl, taiMidPoint, snr, shard, line_no,
        count(*) OVER (PARTITION BY sourceId) AS n_copies
 FROM ok QUALIFY row_number() OVER (PARTITION BY sourceId ORDER BY shard, line_no) = 1"""

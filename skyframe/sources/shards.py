@@ -143,24 +143,33 @@ def typed_columns(layout: Layout, names: list[str] | None = None) -> list[SparkC
     return [typed_field(layout, n).alias(n) for n in (names or layout.names)]
 
 
-def read_text_shards(spark: SparkSession, path: str, catalog: str, numbered: bool = False) -> DataFrame:
-    """A folder (or glob) of text shards, plain or compressed, as catalog lines.
+def number_lines(lines: DataFrame) -> DataFrame:
+    """``shard, line_no, value`` from file lines as read, with the start of their block as ``_block``.
 
-    ``shard`` is the file each line came from. If ``numbered``,
-    ``line_no`` counts its lines from 1, which costs a shuffle; otherwise it is null. A
-    large plain file is read in several blocks; each is numbered on its own and moved by
-    the lines of the blocks before it.
+    A large plain file is read in several blocks; each is numbered on its own and moved by
+    the lines of the blocks before it. The numbers count from 1 and cost a shuffle.
     """
-    lines = (spark.read.option("recursiveFileLookup", "true").text(path)
-             .select("value", F.col("_metadata.file_path").alias("shard"),
-                     F.col("_metadata.file_block_start").alias("_block"),
-                     F.monotonically_increasing_id().alias("_order")))
-    if not numbered:
-        return lines.select(F.lit(catalog).alias("catalog"), "shard", F.lit(None).cast("bigint").alias("line_no"), "value")
+    lines = lines.withColumn("_order", F.monotonically_increasing_id())
     earlier = Window.partitionBy("shard").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
     blocks = (lines.groupBy("shard", "_block").count()
               .select("shard", "_block", F.coalesce(F.sum("count").over(earlier), F.lit(0)).alias("_before")))
     within = F.row_number().over(Window.partitionBy("shard", "_block").orderBy("_order"))
     return (lines.withColumn("_within", within).join(blocks, ["shard", "_block"])
-            .select(F.lit(catalog).alias("catalog"), "shard",
-                    (F.col("_before") + F.col("_within")).alias("line_no"), "value"))
+            .select("shard", (F.col("_before") + F.col("_within")).alias("line_no"), "value"))
+
+
+def file_lines(files: DataFrame, shard: SparkColumn | None = None) -> DataFrame:
+    """Lines of a text source, batch or stream, with ``shard`` (by default the file's path) and ``_block``."""
+    name = F.col("_metadata.file_path") if shard is None else shard
+    return files.select("value", name.alias("shard"), F.col("_metadata.file_block_start").alias("_block"))
+
+
+def read_text_shards(spark: SparkSession, path: str, catalog: str, numbered: bool = False) -> DataFrame:
+    """A folder (or glob) of text shards, plain or compressed, as catalog lines.
+
+    ``shard`` is the file each line came from, ``line_no`` its number there if
+    ``numbered``, else null.
+    """
+    lines = file_lines(spark.read.option("recursiveFileLookup", "true").text(path))
+    lines = number_lines(lines) if numbered else lines.withColumn("line_no", F.lit(None).cast("bigint"))
+    return lines.select(F.lit(catalog).alias("catalog"), "shard", "line_no", "value")
