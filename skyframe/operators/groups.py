@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from skyframe.functions.sky import angular_separation
 from skyframe.operators.components import connected_components
 from skyframe.operators.spatial import pairs_within, with_cell
+from skyframe.session import saved
 
 _MARGIN = 1e-6
 _POLAR = 80.0
@@ -64,8 +65,9 @@ def cell_plan(points: DataFrame, radius: float, key: str):
     cell with itself).
     """
     h = radius / 2.0
-    pts = with_cell(points.select(key, "ra", "decl"), h).withColumn(
-        "_cell_id", F.concat_ws(":", F.col("_zone").cast("string"), F.col("_cell").cast("string")))
+    cell_id = F.shiftleft("_zone", 32) + F.col("_cell")
+    pts = saved(with_cell(points.select(key, "ra", "decl"), h)
+                .select(key, "ra", "decl", cell_id.alias("_cell_id")), "cell-points")
     cells = pts.groupBy("_cell_id").agg(
         F.count(F.lit(1)).alias("n"), F.min(key).alias("rep"),
         F.min("ra").alias("lo_ra"), F.max("ra").alias("hi_ra"),
@@ -76,13 +78,12 @@ def cell_plan(points: DataFrame, radius: float, key: str):
     polar = F.greatest(F.abs("lo_de"), F.abs("hi_de")) > _POLAR
     cells = cells.withColumn("clique", (F.col("n") == 1)
                              | (~polar & (diag <= radius * (1 - _MARGIN))))
-    cells = cells.checkpoint(eager=True)
+    cells = saved(cells, "cells")
 
     # Node of each point: its cell's smallest id for cliques, itself otherwise.
-    nodes = (pts.join(cells.select("_cell_id", "clique", "rep"), "_cell_id")
+    nodes = saved(pts.join(cells.select("_cell_id", "clique", "rep"), "_cell_id")
              .select(key, "ra", "decl", "_cell_id", "clique",
-                     F.when(F.col("clique"), F.col("rep")).otherwise(F.col(key)).alias("node")))
-    nodes = nodes.checkpoint(eager=True)
+                     F.when(F.col("clique"), F.col("rep")).otherwise(F.col(key)).alias("node")), "nodes")
 
     # Candidate cell pairs: cells whose boxes may come within radius.
     centers = cells.select("_cell_id", ((F.col("lo_ra") + F.col("hi_ra")) / 2).alias("ra"),
@@ -98,11 +99,11 @@ def cell_plan(points: DataFrame, radius: float, key: str):
                       for c in box.columns])
     judged = cand.join(pa, "a").join(pb, "b")
     nearest, farthest, top = _box_distances(radius)
-    judged = judged.select(
+    judged = saved(judged.select(
         "a", "b",
         (F.col("a_clique") & F.col("b_clique") & (top <= _POLAR)
          & (farthest <= radius * (1 - _MARGIN))).alias("sure"),
-        ((top <= _POLAR) & (nearest > radius * (1 + _MARGIN))).alias("apart")).checkpoint(eager=True)
+        ((top <= _POLAR) & (nearest > radius * (1 + _MARGIN))).alias("apart")), "cell-pairs")
     uncertain = judged.where(~F.col("sure") & ~F.col("apart")).select("a", "b")
     inside = cells.where(~F.col("clique")).select(F.col("_cell_id").alias("a"),
                                                   F.col("_cell_id").alias("b"))

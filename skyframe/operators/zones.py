@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyframe.session import work_dir
+from skyframe.session import saved
 
 
 def grid_splits(bounds: DataFrame) -> DataFrame:
@@ -105,8 +105,8 @@ def adaptive_quadtree(points: DataFrame, bounds: DataFrame, capacity: int,
     level, only the points still in crowded cells are counted per cell prefix
     (an algebraic aggregate, combined map-side). Points whose cell holds at
     most ``capacity`` detections are finished at that depth; the rest go one
-    level down. The open set is checkpointed to the shared checkpoint folder
-    each level, so the plan does not grow with depth and a lost executor
+    level down. The open set is written to the shared checkpoint folder
+    at each level, so the plan does not grow with depth and a lost executor
     recomputes at most one level. Spark chooses how to join the crowded cells
     from their measured size.
 
@@ -114,26 +114,22 @@ def adaptive_quadtree(points: DataFrame, bounds: DataFrame, capacity: int,
     root) and ``depth``.
     """
     keep = keep or [key]
-    work_dir(points.sparkSession)
-    paths = quadtree_paths(points, bounds, max_depth, keep)
-    open_pts = paths.checkpoint(eager=True)
+    open_pts = saved(quadtree_paths(points, bounds, max_depth, keep), "paths")
     finished = []
     depth = 0
     while depth < max_depth:
         prefix = F.substring("path", 1, 2 * depth)
         counts = open_pts.groupBy(prefix.alias("_cell")).count()
-        crowded = (counts.where(F.col("count") > capacity)
-                         .select("_cell", F.lit(True).alias("_split"))
-                         .checkpoint(eager=True))
-        n_crowded = crowded.count()
+        crowded = saved(counts.where(F.col("count") > capacity)
+                        .select("_cell", F.lit(True).alias("_split")), "crowded-cells")
         tagged = open_pts.withColumn("_cell", prefix).join(crowded, "_cell", "left")
         finished.append(tagged.where(F.col("_split").isNull())
                               .select(*keep, F.col("_cell").alias("cell"),
                                       F.lit(depth).alias("depth")))
-        if n_crowded == 0:
+        if crowded.isEmpty():
             open_pts = None
             break
-        open_pts = tagged.where(F.col("_split")).select(*keep, "path").checkpoint(eager=True)
+        open_pts = saved(tagged.where(F.col("_split")).select(*keep, "path"), "paths")
         depth += 1
     if open_pts is not None:
         finished.append(open_pts.select(*keep, F.substring("path", 1, 2 * depth).alias("cell"),

@@ -10,7 +10,7 @@ from skyframe.operators.groups import friends_of_friends, neighbor_counts
 from skyframe.operators.skew import join_spread
 from skyframe.operators.spatial import ARCSEC, pairs_within
 from skyframe.plans.common import CURRENT_SQL, GOOD_SQL, OBJECTS_SQL, VALID_SQL, catalogued, current, current_good
-from skyframe.session import work_dir
+from skyframe.session import saved
 
 # DuckDB haversine separation in arcseconds between (ra, decl) and (ra2, decl2).
 def _sep_sql(ra1: str, d1: str, ra2: str, d2: str) -> str:
@@ -80,7 +80,6 @@ def _object_points(spark: SparkSession, folder: str) -> DataFrame:
 
 def object_neighbor_counts(spark: SparkSession, folder: str, radius_arcsec: float = 30.0) -> DataFrame:
     """For each catalogued object, the other catalogued objects within the radius."""
-    work_dir(spark)
     return neighbor_counts(_object_points(spark, folder), radius_arcsec * ARCSEC, "objectId")
 
 
@@ -98,10 +97,9 @@ def nearest_neighbors(points: DataFrame, max_radius: float, first_radius: float
     any neighbour within the round's radius has found its nearest one and
     leaves; only the others search again, wider. In crowded regions the grid
     cells stay small; only isolated points reach the wide rounds, where cells
-    are large but sparsely filled. The remaining set is checkpointed between
+    are large but sparsely filled. The remaining set is saved between
     rounds so the plan does not grow.
     """
-    work_dir(points.sparkSession)
     r = first_radius or max_radius / 64.0
     radii = []
     while r < max_radius:
@@ -113,14 +111,13 @@ def nearest_neighbors(points: DataFrame, max_radius: float, first_radius: float
     for radius in radii:
         pairs = pairs_within(remaining, points, radius, {"objectId": "objectId"},
                              {"neighbor_id": "objectId"}).where(F.col("objectId") != F.col("neighbor_id"))
-        best = (pairs.groupBy("objectId").agg(F.min(F.struct("sep_deg", "neighbor_id")).alias("_b"))
+        best = saved(pairs.groupBy("objectId").agg(F.min(F.struct("sep_deg", "neighbor_id")).alias("_b"))
                 .select("objectId", F.col("_b.neighbor_id").alias("neighbor_id"),
-                        F.col("_b.sep_deg").alias("sep_deg"))
-                .checkpoint(eager=True))
+                        F.col("_b.sep_deg").alias("sep_deg")), "nearest")
         found.append(best)
         if radius == max_radius:
             break
-        remaining = remaining.join(best.select("objectId"), "objectId", "left_anti").checkpoint(eager=True)
+        remaining = saved(remaining.join(best.select("objectId"), "objectId", "left_anti"), "remaining")
     out = found[0]
     for f in found[1:]:
         out = out.unionByName(f)
@@ -143,5 +140,4 @@ QUALIFY row_number() OVER (PARTITION BY objectId ORDER BY sep, neighbor_id) = 1"
 
 def friends_of_friends_groups(spark: SparkSession, folder: str, radius_arcsec: float = 1.0) -> DataFrame:
     """Groups of unassociated detections chained by neighbours within the radius."""
-    work_dir(spark)
     return friends_of_friends(unassociated_detections(spark, folder), radius_arcsec * ARCSEC)

@@ -35,7 +35,7 @@ from skyframe.operators.components import connected_components
 from skyframe.operators.groups import with_partner_elsewhere
 from skyframe.operators.spatial import ARCSEC, with_cell, with_search_cells
 from skyframe.plans.common import current
-from skyframe.session import work_dir
+from skyframe.session import saved
 
 
 def unassociated(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +48,6 @@ def moving_candidates(dets: DataFrame, static_arcsec: float = 2.0) -> DataFrame:
 
     Crowded spots are settled cell by cell, without listing their pairs.
     """
-    work_dir(dets.sparkSession)
     nights = dets.select("sourceId", "ra", "decl", F.floor("taiMidPoint").cast("long").alias("night"))
     static = with_partner_elsewhere(nights, static_arcsec * ARCSEC, "night")
     return dets.join(static, "sourceId", "left_anti")
@@ -108,9 +107,9 @@ def link_tracks(dets: DataFrame, max_speed: float = 0.75, min_speed: float = 0.0
                 max_gap_days: int = 10, tolerance: float = 0.003, min_points: int = 3,
                 min_epochs: int = 2, min_nights: int = 2, static_arcsec: float = 2.0) -> DataFrame:
     """``sourceId, trackId, n_detections, n_epochs, n_nights`` of detections linked into tracks."""
-    movers = moving_candidates(dets, static_arcsec).checkpoint(eager=True)
+    movers = saved(moving_candidates(dets, static_arcsec), "movers")
     moving, same = candidate_links(movers, max_speed, min_speed, max_gap_days)
-    moving = moving.checkpoint(eager=True)
+    moving = saved(moving, "pairs")
     links = consistent_links(moving, tolerance).unionByName(same)
     comps = connected_components(movers.select(F.col("sourceId").alias("id")), links)
     members = comps.join(movers.select(F.col("sourceId").alias("id"), "taiMidPoint"), "id")
