@@ -9,7 +9,7 @@ says so.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyframe.plans.shards import OBJECT, SOURCE
@@ -28,27 +28,24 @@ def layouts(spark: SparkSession, folder: str) -> dict[str, Layout]:
 def inventory(lines: DataFrame, layout_by_catalog: dict[str, Layout]) -> DataFrame:
     """Per shard: lines, blank, valid, invalid and repeated-line counts.
 
-    Lines of a catalog without a layout are never valid. Repeats are counted
-    as non-blank lines minus distinct non-blank texts of the shard (each text
-    seen k times has k - 1 later repeats), which needs no ordering and shuffles
-    only digests of the texts.
+    Lines of a catalog without a layout are never valid. Equal lines of a shard have equal
+    outcomes, so one pass gathers lines by a digest of their text, and a text seen k times
+    counts k - 1 repeats.
     """
     valid = F.lit(False)
     for cat, layout in layout_by_catalog.items():
         valid = F.when(F.col("catalog") == cat, shards.all_fields_ok(layout)).otherwise(valid)
-    flags = shards.with_fields(lines).select("shard", "catalog", shards.is_blank().alias("blank"),
-                                             F.coalesce(valid, F.lit(False)).alias("valid"))
-    counts = flags.groupBy("shard", "catalog").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.count_if("blank").alias("n_blank"),
-        F.count_if(F.col("valid") & ~F.col("blank")).alias("n_valid"))
-    texts = (lines.where(~shards.is_blank())
-             .groupBy("shard", F.sha2(shards.cleaned(), 256).alias("digest")).count()
-             .groupBy("shard").agg(F.sum(F.col("count") - 1).alias("n_repeated")))
-    return (counts.join(texts, "shard", "left")
-            .select("shard", "catalog", "n_lines", "n_blank", "n_valid",
-                    (F.col("n_lines") - F.col("n_blank") - F.col("n_valid")).alias("n_invalid"),
-                    F.coalesce("n_repeated", F.lit(0)).cast("bigint").alias("n_repeated")))
+    flags = shards.with_fields(lines).select("shard", "catalog", F.sha2(shards.cleaned(), 256).alias("digest"),
+                                             shards.is_blank().alias("blank"), F.coalesce(valid, F.lit(False)).alias("valid"))
+    texts = flags.groupBy("shard", "catalog", "digest", "blank", "valid").agg(F.count(F.lit(1)).alias("n"))
+
+    def total(condition: Column, less: int = 0) -> Column:
+        return F.coalesce(F.sum(F.when(condition, F.col("n") - less)), F.lit(0))
+
+    blank, good = F.col("blank"), F.col("valid")
+    return texts.groupBy("shard", "catalog").agg(
+        F.sum("n").alias("n_lines"), total(blank).alias("n_blank"), total(~blank & good).alias("n_valid"),
+        total(~blank & ~good).alias("n_invalid"), total(~blank, less=1).alias("n_repeated"))
 
 
 def shard_inventory(spark: SparkSession, folder: str) -> DataFrame:
