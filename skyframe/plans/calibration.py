@@ -100,6 +100,6 @@ def night_flux_scales(dets: DataFrame) -> DataFrame:
 
 def night_flux_calibration(spark: SparkSession, folder: str, min_snr: float = 10.0) -> DataFrame:
     """Flux scale of every night and filter, from current detections of objects measured well."""
-    good = (F.col("objectId").isNotNull() & finite("psfFlux") & finite("psfFluxSigma") & (F.col("psfFluxSigma") > 0)
-            & (F.col("psfFlux") >= min_snr * F.col("psfFluxSigma")))
+    good = (F.col("objectId").isNotNull() & F.col("filterId").isNotNull() & finite("psfFlux")
+            & finite("psfFluxSigma") & (F.col("psfFluxSigma") > 0) & (F.col("psfFlux") >= min_snr * F.col("psfFluxSigma")))
     return night_flux_scales(current(spark, folder).where(good).select("filterId", "objectId", "taiMidPoint", "psfFlux"))
