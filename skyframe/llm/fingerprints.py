@@ -1,6 +1,7 @@
 """Document fingerprints: a Merkle tree over sentences, paragraphs and sections.
 
-Leaves are the SHA-256 digests of sentences. A paragraph (a line of the text) is
+Leaves are the SHA-256 digests of sentences; a long sentence, or text without
+punctuation, is cut into several leaves at places that its content chooses. A paragraph (a line of the text) is
 digested from its leaves, a section from its paragraphs, the root from the
 sections. A section ends after a paragraph whose digest says so, so that an edit
 moves no boundary elsewhere. Equal texts have equal roots; where roots differ,
@@ -21,15 +22,37 @@ from skyframe.session import saved
 
 SENTENCE_END = r"(?<=[.!?,;:|]) "
 LEAF_DIGITS = 8
+LONGEST_LEAF = 96  # characters
+# A word with its space, or one character of a run without spaces; group 1 is the text that starts there.
+UNIT = r"(?s)(?=(.{1,8}))(?:[^ ]{1,24}+(?: |\z)|.)"
+USUAL_CUT = 48  # mean characters between chosen places
 
 
 def digest(parts: Column) -> Column:
     return F.sha2(F.array_join(parts, ""), 256)
 
 
+def cut(sentence: Column) -> Column:
+    """Parts of at most LONGEST_LEAF characters; all but the last end with an added line break.
+
+    A part starts where a hash of the next few characters says so, which an edit elsewhere
+    doesn't change. Where no place is chosen for long, the part ends at its full length.
+    The line breaks tell these ends from those of sentences, which drop a space.
+    """
+    units, starts = (F.regexp_extract_all(sentence, F.lit(UNIT), F.lit(group)) for group in (0, 1))
+    marked = F.array_join(F.zip_with(units, starts, lambda unit, start: F.concat(
+        F.when(F.crc32(start.cast("binary")) % USUAL_CUT < F.char_length(unit), "\n").otherwise(""), unit)), "")
+    bounded = F.regexp_replace(F.ltrim(marked, F.lit("\n")), rf"([^\n]{{{LONGEST_LEAF}}})(?=[^\n])", "$1\n")
+    return F.split(bounded, r"(?<=\n)", -1)
+
+
 def leaf_digests(text: Column) -> Column:
-    """Digests of the sentences of each paragraph, as an array of arrays."""
-    return F.transform(F.split(text, "\n", -1), lambda p: F.transform(F.split(p, SENTENCE_END, -1), lambda s: F.sha2(s, 256)))
+    """Digests of the leaves of each paragraph, as an array of arrays."""
+    def leaves(paragraph: Column) -> Column:
+        return F.flatten(F.transform(F.split(paragraph, SENTENCE_END, -1), lambda s: F.when(
+            F.char_length(s) > LONGEST_LEAF, cut(s)).otherwise(F.array(s))))
+
+    return F.transform(F.split(text, "\n", -1), lambda p: F.transform(leaves(p), lambda s: F.sha2(s, 256)))
 
 
 def tree(leaves: Column) -> Column:
@@ -57,7 +80,7 @@ def leaf_set(leaves: Column) -> Column:
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Twice the leaves that two sets share, over the leaves of both: 1 for equal texts, 0 without a common sentence."""
+    """Twice the leaves that two sets share, over the leaves of both: 1 for equal texts, 0 without a common leaf."""
     return 2.0 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
 
 
