@@ -6,15 +6,18 @@ alphabet, and three tests measure how far they are from random ones: chi-squared
 for a uniform alphabet, the number of runs around the median, and the
 correlation of neighbours. Their squared normal scores add up to its strangeness.
 
-How strange a token may be depends on its length, since short words of prose can
-look random. Long plain words serve as decoys: per length class the limit is the
-largest at which decoys are at most a set share of what is accepted. Only that small
-table of counts leaves the executors, and the texts are never shuffled.
+For random tokens of any length the strangeness is spread alike, so it ranks them
+as a p-value would. Long plain words serve as decoys: the limit is the largest at
+which decoys are at most a set share of what is accepted, over tokens of all lengths
+together. A length whose own tokens allow a wider limit gets that one, since long
+words hardly look random. Only a small table of counts leaves the executors, and the
+texts are never shuffled.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Kinds in the order in which they are listed where two start at the same place.
@@ -29,6 +32,7 @@ BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
 PLAIN_WORD = "^[A-Z]?[a-z]+([-/_][A-Za-z]?[a-z]*)*$"
 # Steps of strangeness counted for the limits; three squared normal scores exceed 16 once in a thousand.
 STEPS, MOST = 64, 16.0
+USUAL = 7.75  # 19 of 20 random tokens are less strange
 
 
 def spans(text: Column, pattern: str, value_group: int = 0) -> Column:
@@ -93,10 +97,24 @@ def strangeness_limits(texts: DataFrame, false_share: float) -> dict[int, float]
               .select(length_class(F.col("token")).alias("class"), F.col("token").rlike(PLAIN_WORD).alias("decoy"),
                       F.floor(strangeness(F.col("token")) * STEPS / MOST).alias("step")).where(F.col("step") < STEPS))
     counts = tokens.groupBy("class", "step").agg(F.count_if("decoy").alias("decoys"), F.count_if(~F.col("decoy")).alias("others"))
-    so_far = Window.partitionBy("class").orderBy("step")
-    good = (counts.select("class", "step", F.sum("decoys").over(so_far).alias("decoys"), F.sum("others").over(so_far).alias("others"))
-            .where(F.col("decoys") + 1 <= false_share * F.col("others")).groupBy("class").agg(F.max("step")))
-    return {row[0]: (row[1] + 1) * MOST / STEPS for row in good.collect()}  # at most seven classes
+    found: dict[int, np.ndarray] = {}
+    for row in counts.collect():  # at most seven classes of STEPS rows
+        found.setdefault(row["class"], np.zeros((STEPS, 2), np.int64))[row["step"]] = row["decoys"], row["others"]
+    together = accepted_steps(sum(found.values(), np.zeros((STEPS, 2), np.int64)), false_share)
+    limits = {kind: max(together, accepted_steps(table, false_share)) * MOST / STEPS for kind, table in found.items()}
+    return {kind: limit for kind, limit in limits.items() if limit}
+
+
+def accepted_steps(counts: np.ndarray, false_share: float) -> int:
+    """Up to which step tokens count as random, from the (decoys, others) of each step; 0 for none.
+
+    Within the usual range of random tokens the decoys may be the whole allowed share, so that
+    a single token can pass. Beyond it there must be one decoy fewer, which takes many tokens.
+    """
+    decoys, others = counts.cumsum(axis=0).T
+    spare = np.arange(1, STEPS + 1) > USUAL * STEPS / MOST
+    good = np.flatnonzero((others > 0) & (decoys + spare <= false_share * others))
+    return int(good[-1]) + 1 if len(good) else 0
 
 
 def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", false_share: float = 0.05) -> DataFrame:
