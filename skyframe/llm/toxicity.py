@@ -4,8 +4,7 @@ The lexicon holds words that labelled toxic texts have and clean ones lack. It i
 stored as a trie and intersected with Levenshtein automata: a state is the set of
 (trie node, edits so far) that a word's letters can lead to, built when first
 needed and kept, so most words leave after a few letters. Each match counts as
-abuse or, when its context window quotes it (quotation marks on both sides), as
-quotation. A logistic model over these counts gives the score.
+abuse or, when quotation marks of its paragraph enclose it, as quotation. A logistic model over these counts gives the score.
 """
 
 from __future__ import annotations
@@ -24,8 +23,8 @@ from skyframe.llm.samples import bounded_sample
 from skyframe.session import saved
 
 WORD = re.compile(r"[^\W_]+")
-OPENING, CLOSING = re.compile(r"[\"“„«‘][^\"“”„«»‘’\n]*$"), re.compile(r"^[^\"“”„«»‘’\n]*[\"”“»’]")
-WINDOW = 60  # characters of context on either side
+MARK = re.compile(r"[\"“”„«»‘\n]|’(?!\w)")  # not the apostrophe within a word
+OPENED_BY = {'"': '"', "”": "“„", "“": "„", "»": "«", "’": "‘"}
 WORDS_KEPT = 500_000
 FEATURES = 4
 
@@ -102,6 +101,24 @@ class FuzzyLexicon:
         return found
 
 
+def quoted_places(text: str) -> bytearray:
+    """For each character 1 if a pair of quotation marks in its paragraph encloses it, else 0."""
+    inside = bytearray(len(text))
+    opened: dict[str, int] = {}
+    for match in MARK.finditer(text):
+        mark, at = match[0], match.start()
+        if mark == "\n":
+            opened.clear()
+            continue
+        start = max((opened[o] for o in OPENED_BY.get(mark, "") if o in opened), default=-1)
+        if start >= 0:
+            inside[start:at] = b"\1" * (at - start)
+            opened = {o: place for o, place in opened.items() if place < start}
+        elif mark in "“„«‘" or mark == '"' and not text[at - 1:at].isalnum():  # 5" is a length
+            opened[mark] = at
+    return inside
+
+
 def features(text: str | None, lexicon: FuzzyLexicon) -> list[float]:
     """Of the matches: exact abuse, misspelled abuse, quotation (as logs), and their share of all words."""
     text = text or ""
@@ -111,12 +128,12 @@ def features(text: str | None, lexicon: FuzzyLexicon) -> list[float]:
     if not any([edits(w) is not None for w in set(words)]):
         return [0.0] * FEATURES
     exact = near = quoted = 0
+    inside = quoted_places(lowered)
     for match in WORD.finditer(lowered):
         cost = edits(match[0])
         if cost is None:
             continue
-        before, after = lowered[max(0, match.start() - WINDOW):match.start()], lowered[match.end():match.end() + WINDOW]
-        if OPENING.search(before) and CLOSING.search(after):
+        if inside[match.start()]:
             quoted += 1
         elif cost:
             near += 1

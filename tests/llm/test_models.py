@@ -6,7 +6,7 @@ import pytest
 
 from skyframe.llm.languages import identify_languages, learn_languages
 from skyframe.llm.quality import kth_largest, resample_quality
-from skyframe.llm.toxicity import FuzzyLexicon, allowed_edits, features, score_toxicity
+from skyframe.llm.toxicity import FuzzyLexicon, allowed_edits, features, learn_lexicon, score_toxicity
 from tests.llm.conftest import prose
 
 
@@ -35,6 +35,16 @@ def test_context_separates_quotation():
     assert abuse > 0 and misspelled > 0 and quoted > 0
 
 
+@pytest.mark.parametrize("marks", ['""', "“”", "„“", "«»", "‘’"])
+def test_long_quotation(marks):
+    lexicon = FuzzyLexicon(["blurgh"])  # a made-up insult
+    long = "and so on, as it’s told, " * 20
+    abuse, _, quoted, _ = features(f"They wrote {marks[0]}{long} blurgh {long}{marks[1]} there.", lexicon)
+    assert quoted > 0 and abuse == 0
+    abuse, _, quoted, _ = features(f"A 5\" pipe, {marks[0]}{long}{marks[1]} blurgh {marks[0]}{long}{marks[1]}\n{marks[0]}blurgh\n{marks[1]}", lexicon)
+    assert quoted == 0 and abuse > 0
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs, odd_rows):
     rng = random.Random(2)
     rows, labels = [], []
