@@ -157,12 +157,21 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray
 
 
 def learn_lexicon(texts: DataFrame, most_terms: int, least_texts: int) -> list[str]:
-    """Words in at least ``least_texts`` toxic texts and twenty times as often there as in clean ones."""
+    """Words in at least ``least_texts`` toxic texts and twenty times as often there as in clean ones.
+
+    Of all words, less than one is expected to lean as far to toxic texts by chance. That takes a
+    few texts whatever their number, so the insults of a rare language are learned too.
+    """
     words = texts.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))).alias("word"))
     totals = texts.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     counts = words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("clean"))
+    counts = saved(counts, "word-counts")
+    n, share = F.col("bad") + F.col("clean"), totals[0] / max(1, totals[0] + totals[1])
+    # Chernoff's bound on the chance of so many toxic texts among the word's n, as a negative logarithm.
+    evidence = (F.col("bad") * F.log(F.col("bad") / n / F.lit(share or 1.0))
+                + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / n / F.lit(1 - share or 1.0))).otherwise(0.0))
     lift = ((F.col("bad") + 0.5) / (totals[0] + 1)) / ((F.col("clean") + 0.5) / (totals[1] + 1))
-    best = (counts.where((F.col("bad") >= least_texts) & (F.col("bad") >= 0.005 * totals[0]) & (lift >= 20))
+    best = (counts.where((F.col("bad") >= least_texts) & (lift >= 20) & ((evidence >= math.log(max(1, counts.count()))) | F.lit(totals[1] == 0)))
             .orderBy(F.col("bad").desc(), "word").limit(most_terms))
     return [row["word"] for row in best.collect()]
 

@@ -45,6 +45,14 @@ def test_long_quotation(marks):
     assert quoted == 0 and abuse > 0
 
 
+def test_insults_of_a_rare_language_are_learned(spark):
+    rng = random.Random(7)  # made-up insults: blurghon in one language, snarvitt in another with 1% of the toxic texts
+    rows = [(1, f"{prose(rng, 'xa', 16)} blurghon") for _ in range(3000)] + [(1, f"{prose(rng, 'xb', 16)} snarvitt") for _ in range(14)]
+    rows += [(0, prose(rng, "xa" if k % 50 else "xb", 16)) for k in range(3000)]
+    rows += [(k % 2, f"rare{k // 12}") for k in range(1200)]
+    assert learn_lexicon(spark.createDataFrame(rows, "toxic int, text string"), 2000, 4) == ["blurghon", "snarvitt"]
+
+
 def test_toxicity_on_held_out_texts(spark, odd_docs, odd_rows):
     rng = random.Random(2)
     rows, labels = [], []
