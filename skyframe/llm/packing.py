@@ -206,18 +206,21 @@ def placed(places: dict[int, tuple[np.ndarray, ...]]):
 
 
 def best_fit(window: int, base: int):
-    """A function for mapInArrow that gives rows a ``sequence_id`` by best fit, longest first."""
+    """A function for mapInArrow that gives rows a ``sequence_id`` by best fit, longest first.
+
+    Equal lengths go by task, level and number: a task that runs again may get its rows in another order.
+    """
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = list(batches)
         if not held:
             return
         rows = pa.Table.from_batches(held)
-        length = rows.column("length").to_numpy()
+        length, *ties = (rows.column(name).to_numpy() for name in ("length", "task", "level", "number"))
         sequence = np.zeros(len(length), np.int64)
         space: list[list[int]] = [[] for _ in range(window + 1)]
         spaces, opened = 0, 0  # bit s of spaces: some sequence has s tokens left
-        for i in np.argsort(-length, kind="stable"):
+        for i in np.lexsort((*reversed(ties), -length)):
             size = int(length[i])
             fitting = spaces >> size
             if fitting:

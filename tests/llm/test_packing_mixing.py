@@ -9,7 +9,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from skyframe.llm.mixing import mix
-from skyframe.llm.packing import non_negative_least_squares, pack, plan
+from skyframe.llm.packing import best_fit, non_negative_least_squares, pack, plan
 
 
 def test_pieces_tile_every_document(odd_docs, odd_rows):
@@ -41,6 +41,13 @@ def test_plan_uses_up_most_of_the_histogram():
     assert left < 0.02 * histogram.sum() and abs(sequences * 64 / steps - 1) < 0.02
 
 
+def test_best_fit_is_the_same_in_any_order(spark):
+    schema = "length long, task int, level int, number long, sequence_id long"
+    rows = [(1 + k % 7, k % 3, 1, k // 3, None) for k in range(200)]
+    first, again = (sorted(spark.createDataFrame(x, schema).coalesce(1).mapInArrow(best_fit(16, 0), schema).collect()) for x in (rows, rows[::-1]))
+    assert first == again
+
+
 def test_least_squares_conditions():
     rng = np.random.default_rng(2)
     matrix, goal = rng.random((12, 30)), rng.random(12) * 5
