@@ -4,7 +4,7 @@ Markup that names itself (menus, headers, footers, adverts, comments, ...) is
 dropped outright. What else repeats on a site is found by counting: every other
 element that could be a box of the site's template is hashed with all it
 contains, and Spark counts on how many different pages of a host each hash occurs. Elements
-that recur on a large share of the host's pages are deleted. Copies of a page count
+that recur on a few pages are deleted, however many pages the host has. Copies of a page count
 once, and running text (paragraphs, headings, lists) inside an article is no
 candidate, so an article that was published many times keeps its text.
 """
@@ -42,6 +42,7 @@ MARKS = frozenset("""ad ads adv advert adverts advertisement advertising sponsor
     notification alert popup modal overlay newsletter subscribe signup login search share sharing social related recommended
     comment comments respond disqus replies reply pagination pager toolbar widget widgets skip hidden""".split())
 MARK_WORDS = re.compile(r"[a-z]+")
+BLOCK_LIST = pa.list_(pa.struct([("text", pa.string()), ("article", pa.int32()), ("boxes", pa.list_(pa.int64()))]))
 KEPT_TAGS = frozenset({"html", "body", "main", "article"})
 
 
@@ -125,42 +126,51 @@ def read_page(html: str) -> tuple[list[tuple[str, int, tuple[int, ...]]], list[i
     return blocks, boxes
 
 
-def main_text(html: str | None, template: set[int]) -> str:
-    """The page's article, its blocks separated by an empty line, without boxes whose hash is in ``template``."""
-    blocks, boxes = read_page(html or "")
+def page_text(html: str) -> list[tuple[str, int, list[int]]]:
+    """Text blocks as (text, 2 in an article, 1 in main, else 0; hashes of the boxes around it)."""
+    blocks, boxes = read_page(html)
+    return [(text, article, [boxes[box] for box in around]) for text, article, around in blocks]
+
+
+def article_text(blocks: list[tuple[str, int, list[int]]], template: set[int]) -> str:
     if template:
-        blocks = [b for b in blocks if not any(boxes[box] in template for box in b[2])]
+        blocks = [b for b in blocks if template.isdisjoint(b[2])]
     inner = max((article for _, article, _ in blocks), default=0)
     return "\n\n".join(text for text, article, _ in blocks if article == inner)
 
 
+def main_text(html: str | None, template: set[int]) -> str:
+    """The page's article, its blocks separated by an empty line, without boxes whose hash is in ``template``."""
+    return article_text(page_text(html or ""), template)
+
+
+def digest(html: str) -> int:
+    return xxhash.xxh64_intdigest(html.encode("utf-8", "replace")) - (1 << 63)
+
+
 def page_boxes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(host, html) to (host, page, box): each different box of a page, and one row with a null box."""
+    """(host, html) to (host, page, box): each different box of a page."""
     for batch in batches:
         hosts, pages, found = [], [], []
         for host, html in zip(batch.column(0).to_pylist(), batch.column(1)):
             html = html.as_py() or ""
-            boxes = [None, *set(read_page(html)[1])]
+            boxes = set(read_page(html)[1])
             hosts += [host] * len(boxes)
-            pages += [xxhash.xxh64_intdigest(html.encode("utf-8", "replace")) - (1 << 63)] * len(boxes)
+            pages += [digest(html)] * len(boxes)
             found += boxes
         yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()), pa.array(found, pa.int64())], names=["host", "page", "box"])
 
 
-def site_templates(rows: DataFrame, least_pages: int, least_share: float) -> DataFrame:
-    """``host, template``: hashes of the boxes on at least ``least_pages`` and ``least_share`` of the host's different pages.
+def page_templates(rows: DataFrame, least_pages: int) -> DataFrame:
+    """``host, digest, template``: for each different page its boxes that are on at least ``least_pages`` of the host's different pages."""
+    boxes = saved(rows.select("host", "html").mapInArrow(page_boxes, "host string, page long, box long").distinct(), "boxes")
+    recurring = saved(boxes.groupBy("host", "box").agg(F.count(F.lit(1)).alias("pages")).where(F.col("pages") >= least_pages)
+                      .select("host", "box"), "recurring-boxes")
+    return saved(boxes.join(recurring, ["host", "box"]).groupBy("host", F.col("page").alias("digest"))
+                 .agg(F.collect_list("box").alias("template")), "templates")
 
-    A host's list is at most the boxes of an average page divided by ``least_share``.
-    """
-    counts = saved(rows.select("host", "html").mapInArrow(page_boxes, "host string, page long, box long").distinct()
-                   .groupBy("host", "box").agg(F.count(F.lit(1)).alias("pages")), "boxes")
-    totals = counts.where(F.col("box").isNull()).select("host", F.col("pages").alias("total"))
-    return saved(counts.where(F.col("box").isNotNull() & (F.col("pages") >= least_pages)).join(totals, "host")
-                 .where(F.col("pages") >= least_share * F.col("total"))
-                 .groupBy("host").agg(F.collect_set("box").alias("template")), "templates")
 
-
-def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 5, least_share: float = 0.2) -> DataFrame:
+def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html", least_pages: int = 5) -> DataFrame:
     """``pages`` without the html and with ``text`` (empty if there is none).
 
     Character references are decoded, white space within a block becomes one
@@ -169,12 +179,22 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     others = [c for c in pages.columns if c not in (html_col, "text")]
     host = F.lower(F.coalesce(F.regexp_extract(F.col(url_col).cast("string"), r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1), F.lit("")))
     rows = pages.select(host.alias("host"), F.struct(*others).alias("page"), F.col(html_col).cast("string").alias("html"))
-    joined = rows.join(site_templates(rows, least_pages, least_share), "host", "left").select("page", "html", "template")
+    kind = rows.schema["page"]
+
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            htmls = [html or "" for html in batch.column(2).to_pylist()]
+            blocks = [[{"text": text, "article": article, "boxes": around} for text, article, around in page_text(html)] for html in htmls]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(map(digest, htmls), pa.int64()), pa.array(blocks, BLOCK_LIST)],
+                                             names=["host", "page", "digest", "blocks"])
 
     def extracted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [main_text(html.as_py(), set(template.as_py() or ())) for html, template in zip(batch.column(1), batch.column(2))]
+            texts = [article_text([(b["text"], b["article"], b["boxes"]) for b in blocks.as_py()], set(template.as_py() or ()))
+                     for blocks, template in zip(batch.column(1), batch.column(2))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["page", "text"])
 
-    schema = T.StructType([joined.schema["page"], T.StructField("text", T.StringType())])
-    return joined.mapInArrow(extracted, schema).select("page.*", "text")
+    parsed = T.StructType([rows.schema["host"], kind, *T.StructType.fromDDL(
+        "digest long, blocks array<struct<text: string, article: int, boxes: array<long>>>").fields])
+    joined = rows.mapInArrow(read, parsed).join(page_templates(rows, least_pages), ["host", "digest"], "left").select("page", "blocks", "template")
+    return joined.mapInArrow(extracted, T.StructType([kind, T.StructField("text", T.StringType())])).select("page.*", "text")

@@ -35,6 +35,12 @@ def test_recurring_boxes_are_site_templates(spark):
     assert extract_text(pages).count() == len(rows) and extract_text(pages.limit(0)).count() == 0
 
 
+def test_box_of_one_section_on_a_large_site(spark):
+    rows = [(i, f"https://a.example/p{i}", f"<div><p>Story {i}</div>" + "<div>Section news</div>" * (i < 20)) for i in range(300)]
+    texts = {r["page_id"]: r["text"] for r in extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert texts == {i: f"Story {i}" for i in range(300)}
+
+
 def test_stages_keep_the_columns(spark, odd_docs, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
