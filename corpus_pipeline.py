@@ -29,13 +29,13 @@ def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 def distinct_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each text, case of A-Z aside."""
     keyed = docs.select(row_key(docs).alias(ROW), "text")
-    return keep_rows(docs, exact_duplicates(keyed, id_col=ROW).where("kept"))
+    return keep_rows(docs, exact_duplicates(keyed, id_col=ROW).where("kept"), once=True)
 
 
 def distinct_fingerprints(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of near duplicates."""
     keyed = docs.select(row_key(docs).alias(ROW), "text")
-    return keep_rows(docs, near_duplicates(keyed, id_col=ROW, words=3, radius=2).where(F.col(ROW) == F.col("component_id")))
+    return keep_rows(docs, near_duplicates(keyed, id_col=ROW, words=3, radius=2).where(F.col(ROW) == F.col("component_id")), once=True)
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -13,7 +13,7 @@ def row_key(docs: DataFrame, id_col: str = "doc_id") -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(*docs.columns).alias("content"))
 
 
-def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` whose key is in ``keys`` (one column ``_row``), each once."""
-    return (docs.withColumn(ROW, row_key(docs, id_col)).join(keys.select(ROW), ROW, "left_semi")
-            .dropDuplicates([ROW]).select(*docs.columns))
+def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", once: bool = False) -> DataFrame:
+    """The rows of ``docs`` whose key is in ``keys`` (column ``_row``); with ``once``, one of those that repeat each other wholly."""
+    kept = docs.withColumn(ROW, row_key(docs, id_col)).join(keys.select(ROW), ROW, "left_semi")
+    return (kept.dropDuplicates([ROW]) if once else kept).select(*docs.columns)

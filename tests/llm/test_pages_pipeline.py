@@ -41,6 +41,11 @@ def test_box_of_one_section_on_a_large_site(spark):
     assert texts == {i: f"Story {i}" for i in range(300)}
 
 
+def test_quality_stage_leaves_repeated_rows(spark, odd_docs, odd_rows, tmp_path):
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    assert corpus_pipeline.good_documents(spark, odd_docs, str(tmp_path)).count() == len(odd_rows)
+
+
 def test_stages_keep_the_columns(spark, odd_docs, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
