@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm import exact_duplicates as exact
-from skyframe.llm import fingerprints, languages, mixing, packing, pages, quality, secrets, toxicity
+from skyframe.llm import fingerprints, languages, mixing, packing, pages, quality, secrets, toxicity, whitening
 from skyframe.llm import near_duplicates as near
 from skyframe.sources.tables import read_table
 
@@ -79,3 +79,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     found = pages.extract_text(read_table(spark, folder, "pages"))
     return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on its sixteen leading principal components, each scaled to variance one."""
+    return whitening.whiten(read_table(spark, folder, "embeddings"), components=16)
