@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm import exact_duplicates as exact
-from skyframe.llm import fingerprints, languages, mixing, packing, pages, quality, secrets, toxicity, whitening
+from skyframe.llm import fingerprints, languages, mixing, packing, pages, quality, search, secrets, toxicity, whitening
 from skyframe.llm import near_duplicates as near
 from skyframe.sources.tables import read_table
 
@@ -84,3 +84,8 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
 def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Every embedding on its sixteen leading principal components, each scaled to variance one."""
     return whitening.whiten(read_table(spark, folder, "embeddings"), components=16)
+
+
+def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """For each benchmark item the ten documents most like it, by the terms they share."""
+    return search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), count=10)
