@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.llm import exact_duplicates as exact
-from skyframe.llm import fingerprints, languages, mixing, packing, pages, quality, search, secrets, toxicity, whitening
+from skyframe.llm import fingerprints, languages, mixing, packing, pages, perplexity, quality, search, secrets, toxicity, whitening
 from skyframe.llm import near_duplicates as near
 from skyframe.sources.tables import read_table
 
@@ -89,3 +89,8 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_documents(spark: SparkSession, folder: str) -> DataFrame:
     """For each benchmark item the ten documents most like it, by the terms they share."""
     return search.rank_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), count=10)
+
+
+def text_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents pass simple rules and have the usual perplexity of their language."""
+    return perplexity.judge_texts(read_table(spark, folder, "documents"))
