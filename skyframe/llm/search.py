@@ -30,6 +30,9 @@ BLOCK_CHARS = 1 << 25
 # Entries of one grid.
 GRID_ENTRIES = 1 << 20
 PARTS = 64
+# Rows of a grid lie this far apart, and frequent terms together. So the terms part before the ranges of
+# documents are small, and a range's maxima are those of single terms.
+ROW_STEP = 64
 
 RANKED_DOCUMENTS_SQL = r"""
 WITH words AS (
@@ -99,17 +102,23 @@ class GridTreap:
             used, first, _ = levels[level]
             below = levels[level + 1][2]
             bit = height - 1 - level
-            for half in (0, 1):
-                promise, inside = 0, []
-                for row, weight, cell in cells:
-                    quadrant = (row >> bit & 1) * 2 + half
-                    present = used[cell]
-                    if present >> quadrant & 1:
-                        to = first[cell] + (present & (1 << quadrant) - 1).bit_count()
-                        promise += weight * below[to]
-                        inside.append((row, weight, to))
-                if promise > least:
-                    heappush(ranges, (-promise, column | half << bit, level + 1, inside))
+            left, right, left_promise, right_promise = [], [], 0, 0
+            for row, weight, cell in cells:
+                present, to = used[cell], first[cell]
+                if row >> bit & 1:
+                    to += (present & 3).bit_count()
+                    present >>= 2
+                if present & 1:
+                    left_promise += weight * below[to]
+                    left.append((row, weight, to))
+                    to += 1
+                if present & 2:
+                    right_promise += weight * below[to]
+                    right.append((row, weight, to))
+            if left_promise > least:
+                heappush(ranges, (-left_promise, column, level + 1, left))
+            if right_promise > least:
+                heappush(ranges, (-right_promise, column | 1 << bit, level + 1, right))
         return found
 
 
@@ -153,7 +162,9 @@ def search_block(docs: DataFrame, items: list[tuple[int, set[bytes]]], id_col: s
     total, length = counted.agg(F.count_if(F.col("length") > 0), F.sum("length")).first()
     spread = dict(counted.select(F.explode("terms").alias("term")).groupBy("term").count().collect())  # one row for each term of the items
     weight = {term: math.floor(1000 * math.log((2 * total + 2) / (2 * docs_with + 1))) for term, docs_with in spread.items()}
-    queries = [(item, [(numbers[term], weight[numbers[term]]) for term in terms if weight.get(numbers[term])]) for item, terms in items]
+    row = np.zeros(len(numbers), np.int64)
+    row[sorted(spread, key=lambda term: (-spread[term], term))] = ROW_STEP * np.arange(len(spread))
+    queries = [(item, [(int(row[n]), weight[n]) for n in (numbers[term] for term in terms) if weight.get(n)]) for item, terms in items]
     shared = docs.sparkSession.sparkContext.broadcast(queries)  # at most BLOCK_CHARS characters of items
 
     def searched(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,7 +173,7 @@ def search_block(docs: DataFrame, items: list[tuple[int, set[bytes]]], id_col: s
             terms, times = (grid.column(k).flatten().to_numpy().astype(np.int64) for k in (2, 3))
             columns = np.repeat(np.arange(grid.num_rows), grid.column(2).value_lengths().to_numpy())
             extra = 10 + 90 * grid.column(1).to_numpy() * total // length
-            treap = GridTreap(terms, columns, 1_000_000_000 * times // (1000 * times + 8 * extra[columns]))
+            treap = GridTreap(row[terms], columns, 1_000_000_000 * times // (1000 * times + 8 * extra[columns]))
             found = []
             for item, query in shared.value:
                 scores = reached[item]
