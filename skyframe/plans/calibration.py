@@ -14,10 +14,11 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from skyframe.functions.sky import finite
+from skyframe.operators.asof import latest_before
 from skyframe.plans.common import current
 from skyframe.session import saved
 
@@ -103,3 +104,28 @@ def night_flux_calibration(spark: SparkSession, folder: str, min_snr: float = 10
     good = (F.col("objectId").isNotNull() & F.col("filterId").isNotNull() & finite("psfFlux")
             & finite("psfFluxSigma") & (F.col("psfFluxSigma") > 0) & (F.col("psfFlux") >= min_snr * F.col("psfFluxSigma")))
     return night_flux_scales(current(spark, folder).where(good).select("filterId", "objectId", "taiMidPoint", "psfFlux"))
+
+
+def calibrate_from_earlier_nights(dets: DataFrame, scales: DataFrame) -> DataFrame:
+    """``dets`` (with ``filterId, taiMidPoint, psfFlux``) with ``calibration_night, flux_scale, calibrated_flux``.
+
+    ``scales`` are the rows of :func:`night_flux_scales`. Scales of nights that have no objects in
+    common can't be compared, so each filter uses its largest set of connected nights.
+    """
+    sets = scales.groupBy("filterId", "set_id").agg(F.count(F.lit(1)).alias("nights"))
+    largest = Window.partitionBy("filterId").orderBy(F.desc("nights"), "set_id")
+    used = sets.withColumn("place", F.row_number().over(largest)).where(F.col("place") == 1).select("filterId", "set_id")
+    known = scales.join(used, ["filterId", "set_id"]).select("filterId", "night", F.col("night").alias("calibration_night"), "flux_scale")
+    nightly = dets.withColumn("night", F.floor("taiMidPoint").cast("long"))
+    return (latest_before(nightly, known, "filterId", "night", ["calibration_night", "flux_scale"]).drop("night")
+            .withColumn("calibrated_flux", F.try_divide("psfFlux", "flux_scale")))
+
+
+def prompt_flux_calibration(spark: SparkSession, folder: str) -> DataFrame:
+    """Every current detection's flux by the scale of the latest calibrated night before its own.
+
+    A night's own scale is known only after later nights have measured its objects again.
+    """
+    scales = saved(night_flux_calibration(spark, folder), "night-scales")
+    dets = current(spark, folder).select("sourceId", "filterId", "taiMidPoint", "psfFlux")
+    return calibrate_from_earlier_nights(dets, scales).select("sourceId", "filterId", "calibration_night", "flux_scale", "calibrated_flux")

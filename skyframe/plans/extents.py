@@ -241,3 +241,26 @@ SELECT CAST(floor(ra) AS INTEGER) AS cell_ra, CAST(floor(decl) AS INTEGER) AS ce
        count(*) AS n_sources, count(objectId) AS n_associated,
        count(DISTINCT objectId) AS n_objects
 FROM cur WHERE {VALID_SQL} GROUP BY 1, 2"""
+
+
+def survey_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Detections and estimated distinct objects by night, filter and one-degree sky cell, with all subtotals.
+
+    Null means all values. The detections are aggregated once, to the finest cells with a mergeable
+    sketch of their objects each; all subtotals add up those cells.
+    """
+    cell = F.struct(F.floor("ra").cast("int").alias("ra"), F.floor("decl").cast("int").alias("decl"))
+    finest = (current(spark, folder).where(valid_position("ra", "decl"))
+              .groupBy(F.floor("taiMidPoint").cast("long").alias("night"), "filterId", cell.alias("cell"))
+              .agg(F.count(F.lit(1)).alias("n"), F.hll_sketch_agg("objectId", F.lit(12)).alias("objects")))
+    return (finest.cube("night", "filterId", "cell")
+            .agg(F.sum("n").alias("n_sources"), F.hll_sketch_estimate(F.hll_union_agg("objects")).alias("n_objects_est"))
+            .select("night", "filterId", F.col("cell.ra").alias("cell_ra"), F.col("cell.decl").alias("cell_decl"), "n_sources", "n_objects_est"))
+
+
+# Exact counts; the job estimates n_objects.
+SURVEY_CUBE_EXACT_SQL = f"""WITH {CURRENT_SQL},
+d AS (SELECT CAST(floor(taiMidPoint) AS BIGINT) AS night, filterId, CAST(floor(ra) AS INTEGER) AS cell_ra,
+             CAST(floor(decl) AS INTEGER) AS cell_decl, objectId FROM cur WHERE {VALID_SQL})
+SELECT night, filterId, cell_ra, cell_decl, count(*) AS n_sources, count(DISTINCT objectId) AS n_objects
+FROM d GROUP BY CUBE (night, filterId, (cell_ra, cell_decl))"""

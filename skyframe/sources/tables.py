@@ -16,6 +16,7 @@ RAW_LINES = "catalog_lines"
 DDL = "catalog_ddl"
 FILTERS = "photo_filter"
 TEXT = "lab_text"
+DELIVERY = "object_delivery"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
