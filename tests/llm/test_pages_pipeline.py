@@ -41,6 +41,35 @@ def test_box_of_one_section_on_a_large_site(spark):
     assert texts == {i: f"Story {i}" for i in range(300)}
 
 
+@pytest.mark.parametrize("html,text", [
+    ('<div class="layout has-sidebar"><article><p>Story</article></div>', "Story"),
+    ('<article><h1>A</h1><section id="social-history"><p>B</section><h2 id="related-work">C</h2><section id="search"><p>D</section></article>', "A\n\nB\n\nC\n\nD"),
+    ('<div class="sidebar"><article><p>Story</article></div><p>Other', "Story"),
+    ('<article><p>Story</article><div class="related"><article><p>Teaser</article></div><aside><article>No</article></aside>', "Story"),
+    ('<article><p>Story<div class="site-footer">No</div><div class="cookie-notice">No</div><div class="share-links">No</div></article>', "Story")])
+def test_names_of_wrappers_and_sections(html, text):
+    assert main_text(html, set()) == text
+
+
+def test_article_published_on_many_pages(spark):
+    rows = [(i, f"https://a.example/p{i}", f"<title>{i}</title><article><h1>Agency {i}</h1><div class='entry'><p>The same story</div></article>") for i in range(6)]
+    got = extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r["text"] for r in got} == {f"Agency {i}\n\nThe same story" for i in range(6)}
+
+
+@pytest.mark.parametrize("start,stop", [("<article>", "</article>"), ("<div class='story'>", "</div>")])
+def test_template_with_changing_words_without_any_names(spark, start, stop):
+    def page(i):
+        links = "".join(f"<li><a href='/{i + k}'>Topic {i * k}</a></li>" for k in range(2 + i % 3))
+        return (f"<body><nav><ul>{links}</ul></nav><div class='x{i}'>Buy {i} now</div>{start}<h1>Story {i}</h1>"
+                f"<p>It is told at some length, {i} times over, so that it is most of the page.</p>" + f"<p>More {i}</p>" * (i % 4) + f"{stop}<footer>Seen {i} times</footer></body>")
+
+    rows = [(i, f"https://a.example/p{i}", page(i)) for i in range(12)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    got = {r["page_id"]: r["text"] for r in extract_text(pages, names=False).collect()}
+    assert got == {i: "\n\n".join([f"Story {i}", f"It is told at some length, {i} times over, so that it is most of the page."] + [f"More {i}"] * (i % 4)) for i in range(12)}
+
+
 def test_quality_stage_leaves_repeated_rows(spark, odd_docs, odd_rows, tmp_path):
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     assert corpus_pipeline.good_documents(spark, odd_docs, str(tmp_path)).count() == len(odd_rows)
