@@ -1,6 +1,6 @@
 """Secrets in text: known forms, and tokens that pass a battery of randomness tests.
 
-Known forms are found by pattern. Any other long token is a candidate: its
+Known forms are found by pattern. Any other long token with a letter is a candidate: its
 encoding is inferred (hex, base32, base64), its symbols become ranks in that
 alphabet, and three tests measure how far they are from random ones: chi-squared
 for a uniform alphabet, the number of runs around the median, and the
@@ -26,15 +26,22 @@ ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"(?<![0-9a-f])[0-9a-f]{24,}"
 TOKEN = r"(?<![\p{L}\p{N}+/_-])[A-Za-z0-9+/_-]{16,}(?![\p{L}\p{N}])"
 MIN_VALUE = 6
+NAME_END = "(?i)(password|passwd|secret|token|api_?key)$"
+# Matches of a text are placed in portions, so that the work grows in line with their number.
+PORTION = 64
 
 ALPHABETS = (("^([0-9a-f]+|[0-9A-F]+)$", "0123456789abcdef"), ("^[A-Z2-7]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"))
 BASE64 = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/"
+NUMBER = "^[0-9+/_-]+$"  # in decimal; random digits are as likely an order or a telephone number
 PLAIN_WORD = "^[A-Z]?[a-z]+([-/_][A-Za-z]?[a-z]*)*$"
 # Steps of strangeness counted for the limits; three squared normal scores exceed 16 once in a thousand.
 STEPS, MOST = 64, 16.0
 USUAL = 7.75  # 19 of 20 random tokens are less strange
 
 
+SPANS = "array<struct<start:bigint,stop:bigint,value:string>>"
+
+
 def spans(text: Column, pattern: str, value_group: int = 0) -> Column:
     """Matches of ``pattern`` as structs (start, stop, value); code points, ``stop`` exclusive.
 
@@ -42,16 +49,27 @@ def spans(text: Column, pattern: str, value_group: int = 0) -> Column:
     """
     parts = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"),
                          F.regexp_extract_all(text, F.lit(pattern), F.lit(value_group)).alias("value"))
-    start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start:bigint,stop:bigint,value:string>>").alias("spans"))
 
-    def add(state: Column, part: Column) -> Column:
-        begin = state["at"] + F.char_length(part["gap"])
+    def state(at: Column, spans: Column) -> Column:
+        return F.struct(at.alias("at"), spans.alias("spans"))
+
+    def add(so_far: Column, part: Column) -> Column:
+        begin = so_far["at"] + F.char_length(part["gap"])
         stop = begin + F.char_length(part["found"])
-        return F.struct(stop.alias("at"), F.array_append(state["spans"], F.struct(
-            begin.alias("start"), stop.alias("stop"), part["value"].alias("value"))).alias("spans"))
+        return state(stop, F.array_append(so_far["spans"], F.struct(begin.alias("start"), stop.alias("stop"), part["value"].alias("value"))))
+
+    def add_portion(so_far: Column, portion: Column) -> Column:
+        return F.aggregate(portion, state(so_far["at"], F.array().cast(SPANS)), add,
+                           lambda done: state(done["at"], F.array_append(so_far["spans"], done["spans"])))
+
+    def placed(matches: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(matches), F.lit(1)), F.lit(PORTION))
+        return F.aggregate(F.transform(starts, lambda n: F.slice(matches, n, F.lit(PORTION))), state(F.lit(0).cast("long"), F.array().cast(f"array<{SPANS}>")),
+                           add_portion, lambda done: F.flatten(done["spans"]))
 
-    found = F.aggregate(F.filter(parts, lambda p: p["found"].isNotNull()), start, add, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), found).otherwise(start["spans"])
+    # As the one element of an array the matches are found once, however many portions are cut from them.
+    found = F.transform(F.array(F.filter(parts, lambda p: p["found"].isNotNull())), placed)[0]
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(SPANS))
 
 
 def labelled(found: Column, rank: int, kind: str) -> Column:
@@ -94,7 +112,7 @@ def length_class(token: Column) -> Column:
 def strangeness_limits(texts: DataFrame, false_share: float) -> dict[int, float]:
     """The strangeness up to which a token counts as random, by length class; classes without one are absent."""
     tokens = (texts.where(F.col("text").rlike(TOKEN)).select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("token"))
-              .select(length_class(F.col("token")).alias("class"), F.col("token").rlike(PLAIN_WORD).alias("decoy"),
+              .where(~F.col("token").rlike(NUMBER)).select(length_class(F.col("token")).alias("class"), F.col("token").rlike(PLAIN_WORD).alias("decoy"),
                       F.floor(strangeness(F.col("token")) * STEPS / MOST).alias("step")).where(F.col("step") < STEPS))
     counts = tokens.groupBy("class", "step").agg(F.count_if("decoy").alias("decoys"), F.count_if(~F.col("decoy")).alias("others"))
     found: dict[int, np.ndarray] = {}
@@ -134,9 +152,11 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     if not limits:
         return known.select(F.col("id").alias(id_col), F.array_sort("known").alias("secrets"))
     limit = F.create_map(*[F.lit(x) for pair in limits.items() for x in pair])
-    random = F.filter(spans(text, TOKEN), lambda s: (
-        ~s["value"].rlike(PLAIN_WORD) & (strangeness(s["value"]) < F.coalesce(limit[length_class(s["value"])], F.lit(-1.0)))
-        & ~F.exists(F.col("known"), lambda k: (k["start"] < s["stop"]) & (s["start"] < k["stop"]))))
+    # Values after a name are skipped with it. Other tokens overlap a known span only if they contain it or end with the name.
+    known_inside = f"{ACCESS}|{HEX}|{NAME_END}"
+    random = F.filter(spans(text, f"{ASSIGN}|{TOKEN}"), lambda s: (
+        s["value"].rlike(f"^{TOKEN}$") & ~s["value"].rlike(f"{PLAIN_WORD}|{NUMBER}") & ~s["value"].rlike(known_inside)
+        & (strangeness(s["value"]) < F.coalesce(limit[length_class(s["value"])], F.lit(-1.0)))))
     return known.select(F.col("id").alias(id_col), F.array_sort(F.concat("known", labelled(random, 3, "random"))).alias("secrets"))
 
 
