@@ -35,7 +35,7 @@ NORMAL = bytes(48 if 48 <= b < 58 else 32 if 9 <= b < 14 else b for b in bytes(r
 SYMBOLS, SPACES = b"#*$%&|<>", " \t\n\v\f\r"
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 # Bytes of text in one batch, and bytes worked on at once.
-BATCH_BYTES = 1 << 25
+BATCH_BYTES = 1 << 24
 PIECE = 1 << 20
 USUAL_DISCOUNTS = (0.5, 1.0, 1.5)
 LEAST_DISCOUNT = 0.1  # so that every run keeps a chance
