@@ -50,6 +50,10 @@ class DigestIndex:
         new = texts.join(self.rows().hint("merge"), "digest", "left_anti")
         saved(new, "new-digests").write.insertInto(self.table)
 
+    def close(self) -> None:
+        """Take the index out of the catalogue; its files stay."""
+        self.spark.sql(f"DROP TABLE {self.table}")
+
 
 def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                      index_path: str | None = None, buckets: int | None = None) -> DataFrame:
@@ -70,6 +74,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     index.append_new(groups.select("digest", "keep_id"))
     # Written once more, so that the join below shuffles both sides for itself and its hot texts can be split.
     stays = saved(groups.drop("keep_id").join(index.rows().hint("merge"), "digest"), "kept-rows")
+    index.close()
     return (digests.join(stays, "digest")
             .select(F.col("id").alias(id_col), "keep_id", "group_size", F.col("id").eqNullSafe(F.col("keep_id")).alias("kept"),
                     F.lower(F.hex("digest")).alias("text_sha256")))

@@ -26,13 +26,14 @@ LENGTHS = (2, 3, 4)
 TABLE_BITS = 20
 HASHES = 3
 NOT_LETTERS = re.compile(r"[\W\d_]+")
+MAYBE_LETTER = re.compile(r"[^\W\d_]")
 MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 def letter_grams(text: str) -> np.ndarray:
     """64-bit hashes of the text's n-grams of letters, lower-case, with one space around words; repeats included."""
     letters = NOT_LETTERS.sub(" ", text.lower()).strip()
-    if not letters:
+    if not any(match[0].isalpha() for match in MAYBE_LETTER.finditer(letters)):  # numerals such as ½ are no letters
         return np.zeros(0, np.uint64)
     points = np.frombuffer(f" {letters} ".encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64)
     found = []

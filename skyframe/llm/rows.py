@@ -15,5 +15,6 @@ def row_key(docs: DataFrame, id_col: str = "doc_id") -> Column:
 
 def keep_rows(docs: DataFrame, keys: DataFrame, id_col: str = "doc_id", once: bool = False) -> DataFrame:
     """The rows of ``docs`` whose key is in ``keys`` (column ``_row``); with ``once``, one of those that repeat each other wholly."""
-    kept = docs.withColumn(ROW, row_key(docs, id_col)).join(keys.select(ROW), ROW, "left_semi")
-    return (kept.dropDuplicates([ROW]) if once else kept).select(*docs.columns)
+    rows = docs.select(row_key(docs, id_col).alias(ROW), F.struct(*docs.columns).alias("doc"))  # whatever the names of its columns
+    kept = rows.join(keys.select(ROW), ROW, "left_semi")
+    return (kept.dropDuplicates([ROW]) if once else kept).select("doc.*")

@@ -156,28 +156,32 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, ridge: float = 1.0) -> np.ndarray
     return weights
 
 
-def learn_lexicon(texts: DataFrame, most_terms: int, least_texts: int) -> list[str]:
+def learn_lexicon(texts: DataFrame, least_texts: int, chance_share: float = 0.1) -> list[str]:
     """Words in at least ``least_texts`` toxic texts and twenty times as often there as in clean ones.
 
-    Of all words, less than one is expected to lean as far to toxic texts by chance. That takes a
+    Of the words accepted, at most ``chance_share`` are expected to lean so far to toxic texts by chance. That takes a
     few texts whatever their number, so the insults of a rare language are learned too.
     """
     words = texts.select("toxic", F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{N}]+"), F.lit(0)))).alias("word"))
     totals = texts.agg(F.count_if(F.col("toxic") == 1), F.count_if(F.col("toxic") == 0)).first()
     counts = words.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("bad"), F.count_if(F.col("toxic") == 0).alias("clean"))
-    counts = saved(counts, "word-counts")
     n, share = F.col("bad") + F.col("clean"), totals[0] / max(1, totals[0] + totals[1])
+    counts = saved(counts.where(n >= least_texts), "word-counts")  # rarer words can't pass, so they don't count as tries
     # Chernoff's bound on the chance of so many toxic texts among the word's n, as a negative logarithm.
     evidence = (F.col("bad") * F.log(F.col("bad") / n / F.lit(share or 1.0))
                 + F.when(F.col("clean") > 0, F.col("clean") * F.log(F.col("clean") / n / F.lit(1 - share or 1.0))).otherwise(0.0))
     lift = ((F.col("bad") + 0.5) / (totals[0] + 1)) / ((F.col("clean") + 0.5) / (totals[1] + 1))
-    best = (counts.where((F.col("bad") >= least_texts) & (lift >= 20) & ((evidence >= math.log(max(1, counts.count()))) | F.lit(totals[1] == 0)))
-            .orderBy(F.col("bad").desc(), "word").limit(most_terms))
-    return [row["word"] for row in best.collect()]
+    found = counts.where((F.col("bad") >= least_texts) & (lift >= 20)).select(evidence.alias("evidence"), "word").collect()  # words of the bounded sample of texts
+    if not totals[1]:
+        return sorted(row["word"] for row in found)
+    found.sort(reverse=True)
+    tries = counts.count()
+    most = max((n for n, row in enumerate(found, 1) if row["evidence"] >= math.log(tries / (chance_share * n))), default=0)
+    return sorted(row["word"] for row in found[:most])
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   most_labels: int = 20000, most_terms: int = 2000, least_texts: int = 4) -> DataFrame:
+                   most_labels: int = 20000, least_texts: int = 4) -> DataFrame:
     """One row per row of ``docs``: id and ``score``, the chance that the text is toxic.
 
     ``labels`` has the id and ``toxic`` (0 or 1); up to ``most_labels`` of each are
@@ -189,7 +193,7 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", t
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     texts = saved(rows.where(F.col("text").isNotNull()).join(F.broadcast(chosen), F.col("id") == F.col("labelled_id"))  # at most 2 x most_labels ids
                   .groupBy(F.xxhash64("text").alias("hash")).agg(F.max("toxic").alias("toxic"), F.first("text").alias("text")), "labelled-texts")
-    shared = docs.sparkSession.sparkContext.broadcast(learn_lexicon(texts, most_terms, least_texts))
+    shared = docs.sparkSession.sparkContext.broadcast(learn_lexicon(texts, least_texts))
     lexicons: dict[int, FuzzyLexicon] = {}
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

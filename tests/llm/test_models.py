@@ -50,7 +50,7 @@ def test_insults_of_a_rare_language_are_learned(spark):
     rows = [(1, f"{prose(rng, 'xa', 16)} blurghon") for _ in range(3000)] + [(1, f"{prose(rng, 'xb', 16)} snarvitt") for _ in range(14)]
     rows += [(0, prose(rng, "xa" if k % 50 else "xb", 16)) for k in range(3000)]
     rows += [(k % 2, f"rare{k // 12}") for k in range(1200)]
-    assert learn_lexicon(spark.createDataFrame(rows, "toxic int, text string"), 2000, 4) == ["blurghon", "snarvitt"]
+    assert learn_lexicon(spark.createDataFrame(rows, "toxic int, text string"), 4) == ["blurghon", "snarvitt"]
 
 
 def test_toxicity_on_held_out_texts(spark, odd_docs, odd_rows):
@@ -76,6 +76,8 @@ def test_languages_on_held_out_texts(spark, odd_docs, odd_rows):
     by_id = {r["doc_id"]: r for r in got}
     assert all(by_id[i]["lang_pred"] == ("xa" if i % 2 else "xb") for i in range(0, 60) if i != 7)
     assert {by_id[i]["lang_pred"] for i in (60, 61, 62, 66)} == {"und"}
+    numerals = spark.createDataFrame([(1, "½ ²"), (2, "Ⅷ ① 12 _"), (3, "½ zorka miltu vanpe")], "doc_id long, text string")
+    assert [r["lang_pred"] for r in identify_languages(numerals, filters).orderBy("doc_id").collect()] == ["und", "und", "xa"]
     none = learn_languages(odd_docs.limit(0).select("lang", "text"))
     assert {r["lang_pred"] for r in identify_languages(odd_docs, none).collect()} == {"und"}
 

@@ -75,6 +75,15 @@ def test_quality_stage_leaves_repeated_rows(spark, odd_docs, odd_rows, tmp_path)
     assert corpus_pipeline.good_documents(spark, odd_docs, str(tmp_path)).count() == len(odd_rows)
 
 
+def test_stages_pass_any_column_through(spark, odd_docs, tmp_path):
+    spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    docs = odd_docs.selectExpr("*", "doc_id * 2 as copies", "'x' as copy", "doc_id as _row", "-1 as doc", "n_chars as col", "2 as _hash")
+    known = {str(r) for r in docs.collect()}
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = corpus_pipeline.saved(stage(spark, docs, str(tmp_path)), "test-stage")
+        assert 0 < docs.count() and known.issuperset(map(str, docs.collect()))
+
+
 def test_stages_keep_the_columns(spark, odd_docs, tmp_path):
     folder = str(tmp_path)
     spark.createDataFrame([(i, 1, 0) for i in range(60)], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/labels.parquet")
