@@ -41,8 +41,8 @@ def distinct_fingerprints(spark: SparkSession, docs: DataFrame, folder: str) ->
 def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     taken = mix(docs).groupBy(ROW).agg(F.sum("copies").cast("int").alias("copies")).where(F.col("copies") > 0)
-    return (docs.withColumn(ROW, row_key(docs)).dropDuplicates([ROW]).join(taken, ROW)
-            .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*docs.columns))
+    rows = docs.select(row_key(docs).alias(ROW), F.struct(*docs.columns).alias("doc")).dropDuplicates([ROW])
+    return rows.join(taken, ROW).select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
