@@ -17,6 +17,8 @@ DDL = "catalog_ddl"
 FILTERS = "photo_filter"
 TEXT = "lab_text"
 DELIVERY = "object_delivery"
+MONITOR = "star_monitor"
+REGIONS = "sky_region"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,3 +54,13 @@ def filters(spark: SparkSession, folder: str) -> DataFrame:
 def text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Course notes as lines: doc, line_no, value."""
     return read_table(spark, folder, TEXT)
+
+
+def monitored(spark: SparkSession, folder: str) -> DataFrame:
+    """Repeated flux measurements of selected stars."""
+    return read_table(spark, folder, MONITOR)
+
+
+def regions(spark: SparkSession, folder: str) -> DataFrame:
+    """Outlines of sky regions: lists of corner coordinates."""
+    return read_table(spark, folder, REGIONS)
