@@ -52,11 +52,9 @@ def unassociated_detections(spark: SparkSession, folder: str) -> DataFrame:
             .select("sourceId", "ra", "decl"))
 
 
-def crossmatch_unassociated(spark: SparkSession, folder: str, radius_arcsec: float = 1.0) -> DataFrame:
-    """Nearest catalogued object within the radius for each unassociated detection."""
-    dets = unassociated_detections(spark, folder)
-    objs = catalogued(spark, folder).select("objectId", F.col("ra_PS").alias("ra"),
-                                            F.col("decl_PS").alias("decl"))
+def nearest_objects(dets: DataFrame, objects: DataFrame, radius_arcsec: float = 1.0) -> DataFrame:
+    """Nearest object (``objectId, ra_PS, decl_PS``) within the radius for each detection that has one."""
+    objs = objects.select("objectId", F.col("ra_PS").alias("ra"), F.col("decl_PS").alias("decl"))
     pairs = pairs_within(dets, objs, radius_arcsec * ARCSEC, {"sourceId": "sourceId"},
                          {"objectId": "objectId"})
     best = pairs.groupBy("sourceId").agg(F.min(F.struct("sep_deg", "objectId")).alias("_b"))
@@ -64,6 +62,11 @@ def crossmatch_unassociated(spark: SparkSession, folder: str, radius_arcsec: flo
                        (F.col("_b.sep_deg") * 3600.0).alias("sep_arcsec"))
 
 
+def crossmatch_unassociated(spark: SparkSession, folder: str, radius_arcsec: float = 1.0) -> DataFrame:
+    """Nearest catalogued object within the radius for each unassociated detection."""
+    return nearest_objects(unassociated_detections(spark, folder), catalogued(spark, folder), radius_arcsec)
+
+
 CROSSMATCH_UNASSOCIATED_SQL = f"""WITH {CURRENT_SQL}, {OBJECTS_SQL},
 d AS (SELECT sourceId, ra, decl FROM cur
       WHERE objectId IS NULL AND movingObjectId IS NULL AND {VALID_SQL}),
