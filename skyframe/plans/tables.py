@@ -118,10 +118,15 @@ def folded_extents(spark: SparkSession, extents_path: str) -> DataFrame:
     return widest(widest(saved, ["objectId", "day"], F.max), ["objectId"], F.sum)
 
 
-def incremental_object_extents(spark: SparkSession, folder: str) -> DataFrame:
-    """Per-object extents from a saved table to which each day of arrivals is added once."""
-    extents_path = new_output_dir(spark, "incremental-extents")
-    fold_extents(spark, extents_path, new_output_dir(spark, "counted-records"), tables.detections(spark, folder))
+def incremental_object_extents(spark: SparkSession, folder: str, unit: str = "month") -> DataFrame:
+    """Per-object extents from a saved table, into which the arrivals of one period after another are folded.
+
+    A period is a run of days; a regular job folds every ``day`` as it is delivered.
+    """
+    src = tables.detections(spark, folder)
+    extents_path, counted_path = new_output_dir(spark, "incremental-extents"), new_output_dir(spark, "counted-records")
+    for start in arrival_batches(spark, src, unit):
+        fold_extents(spark, extents_path, counted_path, in_batch(src, start, unit))
     return folded_extents(spark, extents_path)
 
 
