@@ -8,11 +8,14 @@ moves no boundary elsewhere. Equal texts have equal roots; where roots differ,
 only the branches that differ need to be followed down to the edit.
 
 As text, a fingerprint is the root, a colon, and the leaves (8 digits each) with
-``,`` after a paragraph and ``/`` after a section.
+``,`` after a paragraph and ``/`` after a section. Branches of two fingerprints are equal
+when their leaves are, so fingerprints can be compared and edits located without the texts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -75,25 +78,66 @@ def fingerprint(leaves: Column) -> Column:
     return sections
 
 
-def leaf_set(leaves: Column) -> Column:
-    return F.array_distinct(F.transform(F.flatten(leaves), lambda leaf: F.substring(leaf, 1, LEAF_DIGITS)))
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once."""
+    return F.transform(F.array(value), use)[0]
+
+
+def branches(a: Column, b: Column) -> Column:
+    """Branches that two nodes share, and those that only the one or the other has."""
+    return F.struct(F.array_intersect(a, b).alias("both"), F.array_except(a, b).alias("a"), F.array_except(b, a).alias("b"))
+
+
+def sections(fingerprint: Column) -> Column:
+    return F.split(F.substring_index(fingerprint, ":", -1), "/", -1)
+
+
+def paragraphs(sections: Column) -> Column:
+    return F.split(F.array_join(sections, ","), ",", -1)
+
+
+def leaves_under(nodes: Column) -> Column:
+    return F.char_length(F.translate(F.array_join(nodes, ""), ",", "")) / LEAF_DIGITS
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Twice the leaves that two sets share, over the leaves of both: 1 for equal texts, 0 without a common leaf."""
-    return 2.0 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
+    """Twice the leaves that two fingerprints share, over the leaves of both: 1 for equal texts, 0 without a common leaf.
+
+    The trees are walked from the top. A section that both have counts with all its leaves
+    and isn't opened; of the others the paragraphs are compared in the same way, and only
+    of differing paragraphs the single leaves. Equal branches of one text count once.
+    """
+    def single(nodes: Column) -> Column:
+        return F.regexp_extract_all(F.array_join(nodes, ""), F.lit(f"[0-9a-f]{{{LEAF_DIGITS}}}"), F.lit(0))
+
+    def share(top: Column, middle: Column, low: Column) -> Column:
+        shared = 2.0 * (leaves_under(top["both"]) + leaves_under(middle["both"]) + F.size(low["both"]))
+        return shared / (shared + F.size(low["a"]) + F.size(low["b"]))
+
+    return let(branches(sections(a), sections(b)), lambda top: let(
+        branches(paragraphs(top["a"]), paragraphs(top["b"])), lambda middle: let(
+            branches(single(middle["a"]), single(middle["b"])), lambda low: share(top, middle, low))))
+
+
+def first_changed_line(a: Column, b: Column) -> Column:
+    """Number, from 1, of the first line (paragraph) in which two texts differ, by their fingerprints; null if they are equal.
+
+    Only the first section that differs is opened.
+    """
+    def first_difference(a: Column, b: Column) -> Column:
+        return F.array_position(F.zip_with(a, b, lambda x, y: ~x.eqNullSafe(y)), True).cast("int")
 
+    def within(both: Column, at: Column) -> Column:
+        opened = [F.split(F.coalesce(F.get(both[side], at - 1), F.lit("")), ",", -1) for side in "ab"]
+        before = F.when(at > 1, F.size(paragraphs(F.slice(both["a"], F.lit(1), F.greatest(at - 1, F.lit(0)))))).otherwise(0)
+        return F.when(at > 0, (before + first_difference(*opened)).cast("long"))
 
-def changed_paragraphs(a: Column, b: Column) -> Column:
-    """Paragraphs of tree ``a`` (their text form) missing from tree ``b``; sections with equal digests are not opened."""
-    known = F.transform(b, lambda s: s["digest"])
-    other = F.flatten(F.transform(b, lambda s: s["paragraphs"]))
-    return F.array_except(F.flatten(F.transform(
-        F.filter(a, lambda s: ~F.array_contains(known, s["digest"])), lambda s: s["paragraphs"])), other)
+    return let(F.struct(sections(a).alias("a"), sections(b).alias("b")), lambda both: let(
+        first_difference(both["a"], both["b"]), lambda at: within(both, at)))
 
 
 def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, text, patch, next_leaves``: each text with what its next one would put in its second half.
+    """``id, text, patch, next_fingerprint``: each text with what its next one would put in its second half.
 
     The next document is the one with the next larger id (null first, equal ids by a
     hash of their content; wholly repeated rows are one document), after the last
@@ -110,23 +154,24 @@ def with_next_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     links = saved(inner.unionByName(ring), "next-ids")
     patches = (rows.join(links, ROW)
                .select(F.col("to").alias(ROW), F.expr("substring(text, 1, cast(floor(chars / 2) as int))").alias("patch"),
-                       leaf_set(leaf_digests(F.col("text"))).alias("next_leaves"))
+                       fingerprint(leaf_digests(F.col("text"))).alias("next_fingerprint"))
                .dropDuplicates([ROW]))  # shuffled by the key of the join that follows, so once
-    return rows.join(patches, ROW).select(F.col(f"{ROW}.id").alias("id"), "text", "patch", "next_leaves")
+    return rows.join(patches, ROW).select(F.col(f"{ROW}.id").alias("id"), "text", "patch", "next_fingerprint")
 
 
 def compare_with_edit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Fingerprints of every text and of an edited one, whose second half comes from the next document.
 
     One row per row of ``docs``: id, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next. A null text counts as empty.
+    edited_fingerprint, near_edited, near_next, and edited_line, the first line that the
+    edit changed (null if none). A null text counts as empty.
     """
     pairs = with_next_text(docs, id_col, text_col).withColumn("n_chars", F.char_length("text").cast("long"))
     edited = pairs.withColumn("edited", F.concat(F.expr("substring(text, 1, cast(n_chars - floor(n_chars / 2) as int))"), "patch"))
-    hashed = edited.select("id", "n_chars", "next_leaves", F.sha2("edited", 256).alias("edited_sha256"),
-                           leaf_digests(F.col("text")).alias("leaves"), leaf_digests(F.col("edited")).alias("edited_leaves"))
-    own = leaf_set(F.col("leaves"))
-    return hashed.select(F.col("id").alias(id_col), "n_chars", "edited_sha256", fingerprint(F.col("leaves")).alias("fingerprint"),
-                         fingerprint(F.col("edited_leaves")).alias("edited_fingerprint"),
-                         likeness(own, leaf_set(F.col("edited_leaves"))).alias("near_edited"),
-                         likeness(own, F.col("next_leaves")).alias("near_next"))
+    hashed = edited.select("id", "n_chars", "next_fingerprint", F.sha2("edited", 256).alias("edited_sha256"),
+                           fingerprint(leaf_digests(F.col("text"))).alias("fingerprint"),
+                           fingerprint(leaf_digests(F.col("edited"))).alias("edited_fingerprint"))
+    own, changed = F.col("fingerprint"), F.col("edited_fingerprint")
+    return hashed.select(F.col("id").alias(id_col), "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
+                         likeness(own, changed).alias("near_edited"), likeness(own, F.col("next_fingerprint")).alias("near_next"),
+                         first_changed_line(own, changed).alias("edited_line"))
