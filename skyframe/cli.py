@@ -24,14 +24,14 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.operators.merge import table_exists
 from skyframe.plans import ingest
 from skyframe.plans import shards as jobs
 from skyframe.plans.text import substring_line_counts
-from skyframe.session import build_session
+from skyframe.session import build_session, saved
 from skyframe.sources import csv_io, tables
 from skyframe.sources.ddl import Layout, layout_from_file, layout_from_table
 from skyframe.sources.shards import read_text_shards
@@ -60,9 +60,8 @@ def _print_rows(df: DataFrame, out) -> None:
         print(",".join("NULL" if v is None else str(v) for v in row), file=out)
 
 
-def _report_skipped(lines: DataFrame, layout: Layout, out) -> None:
-    r = jobs.skipped_line_count(lines, layout).first()
-    print(f"lines: {r['n_lines']}, skipped: {r['n_skipped']}", file=out)
+def _report_skipped(counts: Row | dict, out) -> None:
+    print(f"lines: {counts['n_lines']}, skipped: {counts['n_skipped']}", file=out)
 
 
 def run(argv: list[str], spark: SparkSession | None = None, out=None) -> int:
@@ -125,19 +124,22 @@ def run(argv: list[str], spark: SparkSession | None = None, out=None) -> int:
     if args.job == "shard-inventory":
         csv_io.write_csv(ingest.inventory(lines, {jobs.SOURCE: layout}), args.output)
         return 0
-    _report_skipped(lines, layout, out)
+    if args.job == "quadrant-zones":  # reads the lines for the bounds and again for the labels
+        _report_skipped(jobs.skipped_line_count(lines, layout).first(), out)
+        csv_io.write_csv(jobs.zones_from_lines(lines, layout), args.output)
+        return 0
+    counted = Observation("source_lines")
     if args.job == "detections-per-object":
-        counts = jobs.count_by_object(lines, layout)
+        counts = jobs.count_by_object(lines, layout, counted)
         if args.output:
             csv_io.write_csv(counts, args.output)
         else:
-            _print_rows(counts, out)
+            _print_rows(saved(counts, "counts"), out)
     elif args.job == "object-extents":
-        csv_io.write_csv(jobs.extents_from_lines(lines, layout, args.id_order)
+        csv_io.write_csv(jobs.extents_from_lines(lines, layout, args.id_order, counted)
                          .select("objectId", "n_sources", "max_source_id", "min_ra", "max_ra",
                                  "min_decl", "max_decl"), args.output)
-    elif args.job == "quadrant-zones":
-        csv_io.write_csv(jobs.zones_from_lines(lines, layout), args.output)
+    _report_skipped(counted.get, out)
     return 0
 
 

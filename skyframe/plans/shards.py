@@ -15,7 +15,7 @@ runs them on folders of text shards.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skyframe.operators import extents as ext
@@ -38,28 +38,33 @@ def catalog_inputs(spark: SparkSession, folder: str, catalog: str) -> tuple[Data
     return lines, layout
 
 
-def usable_source_rows(lines: DataFrame, layout: Layout) -> DataFrame:
-    """sourceId, objectId, ra, decl of the usable Source lines (repeats kept)."""
+def line_usable(layout: Layout) -> Column:
+    """True for a parsed Source line that the per-object jobs can use."""
+    return F.coalesce(shards.width_ok(layout) & shards.typed_field(layout, "sourceId").isNotNull()
+                      & shards.field_ok(layout, "objectId", required=False)
+                      & shards.typed_field(layout, "ra").isNotNull()
+                      & shards.typed_field(layout, "decl").isNotNull(), F.lit(False))
+
+
+def line_counts(layout: Layout) -> list[Column]:
+    """n_lines and n_skipped (lines that are not usable) over parsed lines."""
+    return [F.count(F.lit(1)).alias("n_lines"), F.count_if(~line_usable(layout)).alias("n_skipped")]
+
+
+def usable_source_rows(lines: DataFrame, layout: Layout, counted: Observation | None = None) -> DataFrame:
+    """sourceId, objectId, ra, decl of the usable Source lines (repeats kept).
+
+    ``counted`` receives ``line_counts`` from the pass that reads the lines.
+    """
     parsed = shards.with_fields(lines, layout, USED_FIELDS)
-    sid = shards.typed_field(layout, "sourceId")
-    oid_ok = shards.field_ok(layout, "objectId", required=False)
-    ra = shards.typed_field(layout, "ra")
-    decl = shards.typed_field(layout, "decl")
-    usable = shards.width_ok(layout) & sid.isNotNull() & oid_ok & ra.isNotNull() & decl.isNotNull()
-    return (parsed.where(usable)
-            .select(sid.alias("sourceId"), shards.typed_field(layout, "objectId").alias("objectId"),
-                    ra.alias("ra"), decl.alias("decl")))
+    if counted is not None:
+        parsed = parsed.observe(counted, *line_counts(layout))
+    return parsed.where(line_usable(layout)).select(*shards.typed_columns(layout, USED_FIELDS))
 
 
 def skipped_line_count(lines: DataFrame, layout: Layout) -> DataFrame:
     """One row: n_lines and n_skipped (lines that are not usable)."""
-    parsed = shards.with_fields(lines, layout, USED_FIELDS)
-    usable = (shards.width_ok(layout) & shards.typed_field(layout, "sourceId").isNotNull()
-              & shards.field_ok(layout, "objectId", required=False)
-              & shards.typed_field(layout, "ra").isNotNull()
-              & shards.typed_field(layout, "decl").isNotNull())
-    return parsed.agg(F.count(F.lit(1)).alias("n_lines"),
-                      F.count_if(~F.coalesce(usable, F.lit(False))).alias("n_skipped"))
+    return shards.with_fields(lines, layout, USED_FIELDS).agg(*line_counts(layout))
 
 
 def source_line_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,9 +74,9 @@ def source_line_report(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- detections per object -----------------------------------------------------
 
-def count_by_object(lines: DataFrame, layout: Layout) -> DataFrame:
+def count_by_object(lines: DataFrame, layout: Layout, counted: Observation | None = None) -> DataFrame:
     """Usable lines per non-null objectId, repeats included."""
-    rows = usable_source_rows(lines, layout).where(F.col("objectId").isNotNull())
+    rows = usable_source_rows(lines, layout, counted).where(F.col("objectId").isNotNull())
     return rows.groupBy("objectId").agg(F.count(F.lit(1)).alias("n_sources"))
 
 
@@ -104,9 +109,10 @@ SELECT objectId, count(*) AS n_sources FROM u WHERE objectId IS NOT NULL GROUP B
 
 # --- object extents ----------------------------------------------------------------
 
-def extents_from_lines(lines: DataFrame, layout: Layout, id_order: str = "numeric") -> DataFrame:
+def extents_from_lines(lines: DataFrame, layout: Layout, id_order: str = "numeric",
+                       counted: Observation | None = None) -> DataFrame:
     """Per non-null objectId of usable lines: count, largest sourceId, extents."""
-    rows = usable_source_rows(lines, layout).where(F.col("objectId").isNotNull())
+    rows = usable_source_rows(lines, layout, counted).where(F.col("objectId").isNotNull())
     return ext.object_extents(rows, id_order=id_order)
 
 

@@ -42,7 +42,8 @@ def test_detections_per_object_writes_once(spark, sf_small, delivered):
     out = new_output_dir(spark, "counts")
     log = io.StringIO()
     assert cli.run(["detections-per-object", shards_dir, out, "--ddl", ddl], spark, log) == 0
-    assert "skipped" in log.getvalue()
+    report = jobs.source_line_report(spark, sf_small).first()
+    assert log.getvalue() == f"lines: {report['n_lines']}, skipped: {report['n_skipped']}\n" and report["n_skipped"] > 0
     assert_same(csv_io.read_counts(spark, out), jobs.detections_per_object(spark, sf_small).toPandas(), rel=0.0)
     with pytest.raises(AnalysisException):
         cli.run(["detections-per-object", shards_dir, out, "--ddl", ddl], spark, io.StringIO())
@@ -54,6 +55,7 @@ def test_detections_per_object_prints_without_output(spark, delivered):
     cli.run(["detections-per-object", shards_dir, "--ddl", ddl], spark, log)
     printed = [line for line in log.getvalue().splitlines() if not line.startswith("lines:")]
     assert printed and all(len(line.split(",")) == 2 for line in printed)
+    assert log.getvalue().splitlines()[-1].startswith("lines: ")
 
 
 def test_extents_then_largest_mover(spark, sf_small, delivered):
