@@ -12,7 +12,7 @@ almost every object exactly:
    exceeds 180: the arc starts at that smallest value.
 
 Only objects spread so widely that neither holds (no gap over 180 degrees)
-take the window path, and they are joined back by id.
+have their gaps measured, and they are joined back by id.
 """
 
 from __future__ import annotations
@@ -52,16 +52,19 @@ def smallest_ra_arcs(points: DataFrame, key: str = "objectId") -> DataFrame:
     easy = solved.where(F.col("ra_start").isNotNull())
     hard = solved.where(F.col("ra_start").isNull()).select(key, "n_sources", "min_decl", "max_decl")
 
-    # Widely spread objects: neighbour gaps in an ordered window.
-    spread = pts.join(hard.select(key), key, "left_semi")
-    w = Window.partitionBy(key).orderBy("ra")
+    # Widely spread objects: gaps within each degree of ra, which deals an object over many
+    # tasks, and between one occupied degree and the next, at most 360 for each object.
+    degrees = pts.join(hard.select(key), key, "left_semi").select(key, "ra", F.floor("ra").alias("_degree")).distinct()
+    inner = F.col("ra") - F.lag("ra").over(Window.partitionBy(key, "_degree").orderBy("ra"))
+    ends = (degrees.withColumn("_gap", inner).groupBy(key, "_degree")
+            .agg(F.min("ra").alias("_first"), F.max("ra").alias("_last"),
+                 F.max(F.struct(F.col("_gap").alias("gap"), (-F.col("ra")).alias("before"))).alias("_inner")))
+    w = Window.partitionBy(key).orderBy("_degree")
     whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gaps = spread.select(key, "ra", F.coalesce(
-        F.col("ra") - F.lag("ra").over(w),
-        F.col("ra") + 360.0 - F.last("ra").over(whole)).alias("gap"))
-    best = gaps.groupBy(key).agg(F.max("gap").alias("max_gap"))
-    start = (gaps.join(best, key).where(F.col("gap") == F.col("max_gap"))
-             .groupBy(key).agg(F.min("ra").alias("ra_start"), F.first("max_gap").alias("max_gap")))
+    outer = F.coalesce(F.col("_first") - F.lag("_last").over(w), F.col("_first") + 360.0 - F.last("_last").over(whole))
+    start = (ends.select(key, F.greatest("_inner", F.struct(outer.alias("gap"), (-F.col("_first")).alias("before"))).alias("_widest"))
+             .groupBy(key).agg(F.max("_widest").alias("_widest"))
+             .select(key, (-F.col("_widest.before")).alias("ra_start"), F.col("_widest.gap").alias("max_gap")))
     general = (hard.join(start, key)
                .select(key, "n_sources", "min_decl", "max_decl", "ra_start",
                        (360.0 - F.col("max_gap")).alias("ra_width")))
