@@ -217,6 +217,16 @@ def article_text(blocks: list[Block], boxes: list[Box], template: set[int], name
     return "\n\n".join(b.text for b in blocks)
 
 
+def settled(blocks: list[Block], boxes: list[Box]) -> tuple[list[Block], list[Box]]:
+    """The same page for ``article_text`` with names; only the article itself where no template can change it, which saves moving the rest."""
+    named = [b for b in blocks if not b.named]
+    inner = max((b.article for b in named), default=0)
+    article = [b for b in named if b.article == inner]
+    if named and (not inner or any(boxes[n] != (0, 0) for b in article for n in b.boxes)):
+        return blocks, boxes
+    return [b._replace(boxes=[]) for b in article], []
+
+
 def main_text(html: str | None, template: set[int]) -> str:
     """The text of one page, given the hashes of its site's template."""
     return article_text(*read_page(html or ""), template)
@@ -260,7 +270,7 @@ def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html",
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             htmls = [html or "" for html in batch.column(2).to_pylist()]
-            found = [read_page(html) for html in htmls]
+            found = [settled(*read_page(html)) if names else read_page(html) for html in htmls]
             blocks = pa.array([[b._asdict() for b in blocks] for blocks, _ in found], BLOCK_LIST)
             boxes = pa.array([[b._asdict() for b in boxes] for _, boxes in found], BOX_LIST)
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), pa.array(map(signed_hash, htmls), pa.int64()), blocks, boxes],

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 import corpus_pipeline
+from skyframe.llm import pages
 from skyframe.llm.pages import extract_text, main_text
 
 PAGE = """<!doctype html><html><head><title>No</title><style>p > a {}</style></head><body class="has-sidebar">
@@ -98,3 +99,12 @@ def test_stages_keep_the_columns(spark, odd_docs, tmp_path):
     odd_docs.limit(0).write.parquet(f"{folder}/none/documents.parquet")
     spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{folder}/none/labels.parquet")
     assert corpus_pipeline.run(spark, f"{folder}/none").count() == 0
+
+
+def test_only_the_article_of_a_page_is_moved():
+    """Made-up pages: an article needs no menu or box beside it, a page without one keeps all until its template is known."""
+    menu = "<div class='x'><p>Home</p><p>News</p></div>"
+    blocks, boxes = pages.settled(*pages.read_page(f"{menu}<div><article><p>One</p><p>Two</p></article></div>"))
+    assert [b.text for b in blocks] == ["One", "Two"] and not boxes
+    whole = pages.read_page(f"{menu}<div><p>One</p></div>")
+    assert pages.settled(*whole) == whole
