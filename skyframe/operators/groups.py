@@ -17,6 +17,10 @@ Box distances use a local flat approximation with a safety margin, and cells
 near the poles are always checked point by point, so every decision taken
 from boxes is exact. Components over the node graph give each point the
 smallest id of its group.
+
+Tables of points, cells and cell pairs are joined by shuffling both sides. In
+files they are a fraction of their size in memory, so the optimizer would
+broadcast several of them at once through the driver.
 """
 
 from __future__ import annotations
@@ -81,7 +85,7 @@ def cell_plan(points: DataFrame, radius: float, key: str):
     cells = saved(cells, "cells")
 
     # Node of each point: its cell's smallest id for cliques, itself otherwise.
-    nodes = saved(pts.join(cells.select("_cell_id", "clique", "rep"), "_cell_id")
+    nodes = saved(pts.join(cells.select("_cell_id", "clique", "rep").hint("merge"), "_cell_id")
              .select(key, "ra", "decl", "_cell_id", "clique",
                      F.when(F.col("clique"), F.col("rep")).otherwise(F.col(key)).alias("node")), "nodes")
 
@@ -97,7 +101,7 @@ def cell_plan(points: DataFrame, radius: float, key: str):
                       for c in box.columns])
     pb = box.select(*[F.col(c).alias(f"b_{c}") if c != "_cell_id" else F.col(c).alias("b")
                       for c in box.columns])
-    judged = cand.join(pa, "a").join(pb, "b")
+    judged = cand.join(pa.hint("merge"), "a").join(pb.hint("merge"), "b")
     nearest, farthest, top = _box_distances(radius)
     judged = saved(judged.select(
         "a", "b",
@@ -118,7 +122,7 @@ def _point_pairs(nodes: DataFrame, to_check: DataFrame, radius: float, key: str)
     pb_pts = nodes.select(F.col("_cell_id").alias("b"), F.col(key).alias("kb"),
                           F.col("node").alias("nb"), F.col("ra").alias("ra_b"),
                           F.col("decl").alias("de_b"))
-    return (to_check.join(pa_pts, "a").join(pb_pts, "b")
+    return (to_check.join(pa_pts.hint("merge"), "a").join(pb_pts.hint("merge"), "b")
             .where(F.col("ka") != F.col("kb"))
             .where(angular_separation("ra_a", "de_a", "ra_b", "de_b") <= radius))
 
@@ -127,18 +131,18 @@ def friends_of_friends(points: DataFrame, radius: float, key: str = "sourceId")
     """``key, group_id, group_size`` for points (``key, ra, decl``) linked within radius (deg)."""
     cells, nodes, judged, to_check = cell_plan(points, radius, key)
     reps = cells.select("_cell_id", "rep")
-    sure_edges = (judged.where("sure").join(reps.withColumnRenamed("_cell_id", "a"), "a")
+    sure_edges = (judged.where("sure").join(reps.withColumnRenamed("_cell_id", "a").hint("merge"), "a")
                   .select(F.col("rep").alias("src"), "b")
-                  .join(reps.withColumnRenamed("_cell_id", "b"), "b")
+                  .join(reps.withColumnRenamed("_cell_id", "b").hint("merge"), "b")
                   .select("src", F.col("rep").alias("dst")))
     point_edges = (_point_pairs(nodes, to_check, radius, key)
                    .where(F.col("na") != F.col("nb"))
                    .select(F.col("na").alias("src"), F.col("nb").alias("dst")).distinct())
     edges = sure_edges.unionByName(point_edges)
     comps = connected_components(nodes.select(F.col("node").alias("id")).distinct(), edges)
-    labelled = nodes.join(comps.withColumnRenamed("id", "node"), "node")
+    labelled = nodes.join(comps.withColumnRenamed("id", "node").hint("merge"), "node")
     sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
-    return (labelled.join(sizes, "component")
+    return (labelled.join(sizes.hint("merge"), "component")
             .select(key, F.col("component").alias("group_id"), "group_size"))
 
 
@@ -152,16 +156,16 @@ def neighbor_counts(points: DataFrame, radius: float, key: str = "objectId") ->
     sizes = cells.select("_cell_id", "n")
     sure = judged.where("sure").select("a", "b")
     both = sure.unionByName(sure.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    from_sure = (both.join(sizes.withColumnRenamed("_cell_id", "b"), "b")
+    from_sure = (both.join(sizes.withColumnRenamed("_cell_id", "b").hint("merge"), "b")
                  .groupBy("a").agg(F.sum("n").alias("_sure")))
     pairs = _point_pairs(nodes, to_check, radius, key).select("ka", "kb")
     directed = pairs.unionByName(pairs.select(F.col("kb").alias("ka"), F.col("ka").alias("kb")))
     from_points = directed.distinct().groupBy(F.col("ka").alias(key)).agg(F.count(F.lit(1)).alias("_pts"))
     own = F.when(F.col("clique"), F.col("n") - 1).otherwise(0)
     return (nodes.select(key, "_cell_id", "clique")
-            .join(sizes, "_cell_id")
-            .join(from_sure.withColumnRenamed("a", "_cell_id"), "_cell_id", "left")
-            .join(from_points, key, "left")
+            .join(sizes.hint("merge"), "_cell_id")
+            .join(from_sure.withColumnRenamed("a", "_cell_id").hint("merge"), "_cell_id", "left")
+            .join(from_points.hint("merge"), key, "left")
             .select(key, (own + F.coalesce("_sure", F.lit(0)) + F.coalesce("_pts", F.lit(0)))
                     .cast("bigint").alias("n_neighbors")))
 
@@ -176,14 +180,15 @@ def with_partner_elsewhere(points: DataFrame, radius: float, group: str,
     non-clique cells compare points one by one.
     """
     _, nodes, judged, to_check = cell_plan(points, radius, key)
-    pts = nodes.join(points.select(key, group), key)
+    pts = nodes.join(points.select(key, group).hint("merge"), key)
     cstat = pts.groupBy("_cell_id").agg(F.min(group).alias("g_lo"), F.max(group).alias("g_hi"))
     sure = judged.where("sure").select("a", "b")
     both = sure.unionByName(sure.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    around = (both.join(cstat.withColumnRenamed("_cell_id", "b"), "b")
+    around = (both.join(cstat.withColumnRenamed("_cell_id", "b").hint("merge"), "b")
               .groupBy("a").agg(F.max((F.col("g_lo") != F.col("g_hi")).cast("int")).alias("n_multi"),
                                 F.min("g_lo").alias("v_lo"), F.max("g_hi").alias("v_hi")))
-    by_cells = (pts.join(cstat, "_cell_id").join(around.withColumnRenamed("a", "_cell_id"), "_cell_id", "left")
+    by_cells = (pts.join(cstat.hint("merge"), "_cell_id")
+                .join(around.withColumnRenamed("a", "_cell_id").hint("merge"), "_cell_id", "left")
                 .where((F.col("clique") & (F.col("g_lo") != F.col("g_hi")))
                        | (F.col("n_multi") == 1)
                        | (F.col("v_lo") != F.col("v_hi"))
@@ -191,8 +196,8 @@ def with_partner_elsewhere(points: DataFrame, radius: float, group: str,
                 .select(key))
     gp = pts.select(key, F.col(group).alias("_g"))
     by_points = (_point_pairs(nodes, to_check, radius, key)
-                 .join(gp.withColumnRenamed(key, "ka").withColumnRenamed("_g", "ga"), "ka")
-                 .join(gp.withColumnRenamed(key, "kb").withColumnRenamed("_g", "gb"), "kb")
+                 .join(gp.withColumnRenamed(key, "ka").withColumnRenamed("_g", "ga").hint("merge"), "ka")
+                 .join(gp.withColumnRenamed(key, "kb").withColumnRenamed("_g", "gb").hint("merge"), "kb")
                  .where(F.col("ga") != F.col("gb")))
     directed = by_points.select(F.col("ka").alias(key)).unionByName(by_points.select(F.col("kb").alias(key)))
     return by_cells.unionByName(directed).distinct()

@@ -12,7 +12,9 @@ One side is replicated into the (few) cells its circles touch, the other
 keeps its own cell, and an equi-join on (zone, cell) yields candidate pairs,
 which the exact great-circle test filters. Work grows with the number of
 true neighbours in each cell, never with a cross product of the tables;
-adaptive execution splits a crowded cell across tasks.
+adaptive execution splits a crowded cell across tasks. Both sides are
+shuffled: the optimizer takes the replicated side for as small as the table it
+comes from, and would collect all of it in the driver to broadcast it.
 """
 
 from __future__ import annotations
@@ -92,7 +94,7 @@ def pairs_within(probes: DataFrame, targets: DataFrame, radius: float,
                                          F.col("ra").alias("_tra"), F.col("decl").alias("_tdecl")),
                           h, radius, "_tra", "_tdecl")
     sep = angular_separation("_pra", "_pdecl", "_tra", "_tdecl")
-    return (p.join(t, ["_zone", "_cell"])
+    return (p.join(t.hint("merge"), ["_zone", "_cell"])
             .withColumn("sep_deg", sep)
             .where(F.col("sep_deg") <= F.lit(radius))
             .drop("_zone", "_cell", "_pra", "_pdecl", "_tra", "_tdecl"))

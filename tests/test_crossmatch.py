@@ -10,6 +10,7 @@ from skyframe.operators.components import connected_components
 from skyframe.operators.spatial import ARCSEC, pairs_within
 from skyframe.plans import crossmatch as p
 from skyframe.plans.common import CURRENT_SQL
+from skyframe.session import saved
 from tests.compare import assert_same, duck
 
 CASES = [
@@ -76,6 +77,18 @@ def test_pairs_across_ra_zero_and_near_pole(spark):
     assert got == {(1, 2), (3, 4)}
 
 
+def test_neighbour_search_broadcasts_no_table(spark, capsys):
+    """Tables read from files look small to the optimizer, but grow when points are copied to the cells around them."""
+    from skyframe.operators.groups import with_partner_elsewhere
+    rows = [(i, 10.0 + i, 5.0, i % 3) for i in range(20)]  # made-up positions
+    pts = saved(spark.createDataFrame(rows, "sourceId long, ra double, decl double, night long"), "test-points")
+    for found in (pairs_within(pts, pts, ARCSEC, {"a": "sourceId"}, {"b": "sourceId"}),
+                  with_partner_elsewhere(pts, ARCSEC, "night")):
+        found.explain()
+        plan = capsys.readouterr().out
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_components_chain(spark):
     # A chain 1-2-3-...-40 plus an isolated vertex and a separate pair.
     edges = spark.createDataFrame([(i, i + 1) for i in range(1, 40)] + [(100, 101)], "src long, dst long")
